@@ -74,3 +74,23 @@ def table_row_counts(spark: SparkSession, location: str,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def read_stream(spark: SparkSession, location: str, name: str, source: str | None = None,
+                max_files_per_trigger: int = 1) -> DataFrame:
+    """Read a table as a stream of landed files, with its declared schema.
+
+    ``source`` names a landing folder; by default the table under
+    ``location`` is streamed (a folder of files, or a single file picked out
+    of its parent folder by name).
+    """
+    use_utc(spark)
+    reader = (spark.readStream.schema(SCHEMAS[name])
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    if source is not None:
+        return reader.parquet(source)
+    path = table_path(location, name)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
+        os.path.dirname(path) or ".")
