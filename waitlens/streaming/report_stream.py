@@ -39,13 +39,19 @@ def _fold(key, batches, state):
             "num_rides": [len(rides)], "operating_count": [operating],
             "avg_wait": [op_sum / op_n if op_n else None], "max_wait": [max_wait]})
         return
+    first = None
     if state.exists:
         n, rides, operating, op_sum, op_n, max_wait = state.get
         rides = set(rides)
     else:
         n, rides, operating, op_sum, op_n, max_wait = 0, set(), 0, 0.0, 0, None
-    deadline = None
+    watermark = state.getCurrentWatermarkMs()
     for pdf in batches:
+        if first is None and len(pdf):
+            first = pdf["closing_time"].iloc[0]
+            if _millis(first) + 1 <= watermark:
+                # The park-day is already past closing plus grace: late rows are dropped.
+                return
         n += len(pdf)
         rides.update(pdf["ride_id"].tolist())
         ops = pdf[pdf["status"] == OPERATING]
@@ -56,13 +62,17 @@ def _fold(key, batches, state):
         m = pdf["wait_time"].max()
         if pd.notna(m):
             max_wait = int(m) if max_wait is None else max(max_wait, int(m))
-        deadline = pdf["closing_time"].iloc[0]
+    if first is None:
+        return
     state.update((n, sorted(rides), operating, op_sum, op_n, max_wait))
-    if deadline is not None:
-        ts = pd.Timestamp(deadline)
-        if ts.tzinfo is None:
-            ts = ts.tz_localize(_dt.timezone.utc)
-        state.setTimeoutTimestamp(int(ts.timestamp() * 1000) + 1)
+    state.setTimeoutTimestamp(_millis(first) + 1)
+
+
+def _millis(value) -> int:
+    ts = pd.Timestamp(value)
+    if ts.tzinfo is None:
+        ts = ts.tz_localize(_dt.timezone.utc)
+    return int(ts.timestamp() * 1000)
 
 
 def park_day_stream(facts_stream: DataFrame, schedules: DataFrame, rides: DataFrame,
