@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 def join_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a single-row aggregate to every row of ``df``.
 
-    The one-row side is a global aggregate, so its size is fixed and it is
-    broadcast; the join is an equi-join on a constant key.
+    Each column becomes an uncorrelated scalar subquery; Spark computes the
+    aggregate once (merging the subqueries) and inlines the values, so no
+    join is planned at all.
     """
-    key = "_one_row_key"
-    right = F.broadcast(one_row.withColumn(key, F.lit(1)))
-    return df.withColumn(key, F.lit(1)).join(right, key).drop(key)
+    values = [one_row.select(c).scalar().alias(c) for c in one_row.columns]
+    return df.select("*", *values)
 
 
 def unpivot_structs(one_row: DataFrame, structs: list) -> DataFrame:

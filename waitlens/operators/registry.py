@@ -7,7 +7,7 @@ over the same input inserts nothing, and existing rows never change.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.operators.frames import join_one_row
@@ -24,9 +24,11 @@ def register_parks(parks: DataFrame, config: DataFrame) -> DataFrame:
             .select(F.col("name").alias("park_name"), "c.country", "c.continent"))
     new = cand.join(parks.select("park_name"), "park_name", "left_anti")
     top = parks.agg(F.coalesce(F.max("park_id"), F.lit(0)).alias("_max"))
-    ranked = join_one_row(new, top).withColumn(
-        "park_id", F.col("_max") + F.row_number().over(Window.orderBy("park_name")))
-    return ranked.select(F.col("park_id").cast("long"), "park_name", "country", "continent")
+    ordered = new.agg(F.array_sort(F.collect_list(F.struct("park_name", "country", "continent")))
+                      .alias("p"))
+    ranked = join_one_row(ordered.select(F.posexplode("p").alias("i", "p")), top)
+    return ranked.select((F.col("_max") + F.col("i") + 1).cast("long").alias("park_id"),
+                         "p.park_name", "p.country", "p.continent")
 
 
 def first_seen_rides(entities: DataFrame, parks: DataFrame) -> DataFrame:
