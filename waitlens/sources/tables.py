@@ -32,6 +32,18 @@ def _check(name: str, declared: T.StructType, found: T.StructType) -> None:
                 f"expected {field.dataType.simpleString()}")
 
 
+# Stored schemas already compared with the declared ones, keyed by path, size and mtime.
+_CHECKED: set = set()
+
+
+def _stamp(path: str):
+    try:
+        st = os.stat(path)
+        return (path, st.st_size, st.st_mtime_ns)
+    except OSError:
+        return None
+
+
 def read_table(spark: SparkSession, location: str, name: str, *,
                schema: T.StructType | None = None, check: bool = True) -> DataFrame:
     """Scan one table with its declared schema.
@@ -43,8 +55,11 @@ def read_table(spark: SparkSession, location: str, name: str, *,
     use_utc(spark)
     declared = schema or SCHEMAS[name]
     path = table_path(location, name)
-    if check:
+    stamp = _stamp(path)
+    if check and (stamp is None or (stamp, name) not in _CHECKED):
         _check(name, declared, spark.read.parquet(path).schema)
+        if stamp is not None:
+            _CHECKED.add((stamp, name))
     return spark.read.schema(declared).parquet(path)
 
 
