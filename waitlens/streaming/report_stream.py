@@ -12,8 +12,10 @@ Park-days with no measurements never emit here; the batch report covers them.
 from __future__ import annotations
 
 import datetime as _dt
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -23,6 +25,10 @@ from waitlens.operators import reports as rp
 from waitlens.sources.schemas import SCHEMAS
 from waitlens.sources.tables import Tables, read_stream
 
+# The state function runs in Python workers; shipping this module's functions by
+# value lets it run even where the package is not installed on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STATE_SCHEMA = ("n long, rides array<string>, operating long, op_sum double, op_n long, "
                 "max_wait int")
 OUTPUT_SCHEMA = ("park_id long, report_date date, total_measurements long, num_rides long, "
