@@ -131,17 +131,18 @@ def run_daily_report_job(spark: SparkSession, location: str, warehouse: str,
 
     queue = current_queue(spark, location, warehouse)
     days = rp.due_park_days(t.park_schedules, queue, t.parks, as_of, grace_minutes)
-    reports = rp.daily_reports(days, t.wait_times, t.rides, as_of)
+    reports = rp.daily_reports(days, t.wait_times, t.rides, as_of).cache()
+    written = reports.count()
     out = os.path.join(warehouse, REPORTS)
-    (reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_date", "park_id").parquet(out))
-
-    written = spark.read.parquet(out).where(F.col("completed_at") == at)
-    outcomes = (written.select("park_id", "report_date", "outcome", "reason")
-                .join(queue.select("id", "park_id", "report_date", "closing_time", "triggered_at"),
-                      ["park_id", "report_date"], "left")
-                .select("id", "park_id", "report_date", "closing_time",
-                        F.col("outcome").alias("status"), "triggered_at",
-                        at.alias("completed_at"), F.col("reason").alias("error_msg")))
-    outcomes.write.mode("append").parquet(log_path)
-    return {"enqueued": enqueued, "reports": written.count()}
+    if written:
+        (reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("report_date", "park_id").parquet(out))
+        outcomes = (reports.select("park_id", "report_date", "outcome", "reason")
+                    .join(queue.select("id", "park_id", "report_date", "closing_time",
+                                       "triggered_at"), ["park_id", "report_date"], "left")
+                    .select("id", "park_id", "report_date", "closing_time",
+                            F.col("outcome").alias("status"), "triggered_at",
+                            at.alias("completed_at"), F.col("reason").alias("error_msg")))
+        outcomes.write.mode("append").parquet(log_path)
+    reports.unpersist()
+    return {"enqueued": enqueued, "reports": written}
