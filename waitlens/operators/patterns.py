@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waitlens.functions.calendar import WEEKDAYS, utc_date, utc_hour, week_start, weekday_num
 from waitlens.functions.rounding import round_half_even
-from waitlens.functions.rules import INCIDENT_STATUSES, OPERATING
+from waitlens.functions.rules import INCIDENT_STATUSES
 from waitlens.functions.stats import quantile, quantiles
 from waitlens.operators.clean import bound_waits, exclude_non_rides, with_local_hour, within_typical_hours
 
@@ -162,6 +162,3 @@ def park_tier_profile(clean: DataFrame) -> DataFrame:
     return (g.where(F.col("is_total") | F.col("tier").isNotNull())
             .select("park_name", "is_total", "tier", "rows", "days", "rides"))
 
-
-def status_is_operating(df: DataFrame) -> DataFrame:
-    return df.where(F.col("status") == OPERATING)

@@ -20,6 +20,7 @@ from waitlens.operators import patterns as pt
 from waitlens.operators import profile as pf
 from waitlens.operators import topk as tk
 from waitlens.sources import config as cfg
+from waitlens.sources.sinks import write_single_csv
 from waitlens.sources.tables import Tables
 from waitlens.sources.tables import table_row_counts as _table_row_counts
 
@@ -140,6 +141,12 @@ def tier_worksheet(spark: SparkSession, location: str, min_count: int = 100) ->
             .orderBy("park_name", F.desc("avg_wait_min"), "ride_name"))
 
 
+def export_tier_worksheet(spark: SparkSession, location: str, path: str,
+                          min_count: int = 100) -> None:
+    """Write the tier worksheet as one header CSV file for manual tiering."""
+    write_single_csv(tier_worksheet(spark, location, min_count), path)
+
+
 # ---------------------------------------------------------------- events
 
 def event_flags(spark: SparkSession, location: str) -> DataFrame:

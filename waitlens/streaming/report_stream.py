@@ -17,12 +17,10 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from waitlens.functions.rules import OPERATING
 from waitlens.operators import reports as rp
-from waitlens.sources.schemas import SCHEMAS
 from waitlens.sources.tables import Tables, read_stream
 
 # The state function runs in Python workers; shipping this module's functions by
