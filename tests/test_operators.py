@@ -169,3 +169,29 @@ def test_box_stats_whiskers(spark):
     assert (r.q1, r.median, r.q3) == (3.0, 5.0, 7.0)
     assert (r.lower_whisker, r.upper_whisker, r.outliers) == (1, 8, 1)
 
+
+
+def test_operator_groups_first_rule_wins(spark):
+    parks = spark.createDataFrame(
+        [(1, "Tokyo DisneySea"), (2, "Universal Studios Japan"), (3, "Six Flags Great America"),
+         (4, "Legoland Windsor"), (5, "PortAventura Park"), (6, "Quiet Gardens"),
+         (7, "Epic Universe")], "park_id long, park_name string")
+    from waitlens.operators.joins import park_operator_groups
+    got = {r.park_id: (r.operator_group, r.operator_label)
+           for r in park_operator_groups(parks).collect()}
+    assert got[1] == ("disney", "Disney Parks") and got[2][0] == "universal"
+    assert got[3] == ("six_flags", "Six Flags") and got[4][0] == "merlin"
+    assert got[5] == ("europa", "Parques Europeos") and got[6] == ("default", "Theme Parks")
+    assert got[7][0] == "universal"
+
+
+def test_tier_sheet_overrides_and_trim(spark):
+    from waitlens.operators.joins import attach_tiers, load_tiers
+    sheet = spark.createDataFrame(
+        [(" Alpha ", "Monsters, Inc. Ride & Go Seek!", 3.0, 10, 3), ("Alpha", "Comet ", 1.0, 5, 1),
+         ("Alpha", "Comet", 1.0, 5, 2)], SCHEMAS["tier_sheet"])
+    tiers = {(r.park_name, r.ride_name): r.sheet_tier for r in load_tiers(sheet).collect()}
+    assert tiers == {("Alpha", "Monsters, Inc. Ride & Go Seek!"): 2, ("Alpha", "Comet"): 1}
+    df = obs_rows(spark, [(5, "OPERATING", "Comet", "Alpha ", dt.datetime(2026, 1, 1, tzinfo=UTC)),
+                          (5, "OPERATING", "Other", "Alpha", dt.datetime(2026, 1, 1, tzinfo=UTC))])
+    assert attach_tiers(df, load_tiers(sheet), require=True).count() == 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,15 @@ def join_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.select("*", *values)
 
 
+def with_group_total(agg: DataFrame, col: str, alias: str) -> DataFrame:
+    """Add the sum of ``col`` over all rows of a small, already grouped frame.
+
+    ``agg`` holds one row per group (tiers, countries, distinct waits), so the
+    single window partition holds that handful of rows, never the facts.
+    """
+    return agg.withColumn(alias, F.sum(col).over(Window.partitionBy()))
+
+
 def unpivot_structs(one_row: DataFrame, structs: list) -> DataFrame:
     """Turn a one-row frame into several rows, one per struct expression."""
     return one_row.select(F.explode(F.array(*structs)).alias("r")).select("r.*")

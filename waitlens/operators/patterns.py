@@ -162,3 +162,16 @@ def park_tier_profile(clean: DataFrame) -> DataFrame:
     return (g.where(F.col("is_total") | F.col("tier").isNotNull())
             .select("park_name", "is_total", "tier", "rows", "days", "rides"))
 
+
+
+def mean_heatmap(clean: DataFrame, columns: str = "local_hour", facet: str | None = None,
+                 values: list | None = None) -> DataFrame:
+    """Mean wait per weekday (rows, Monday first) and ``columns`` value, optionally per facet.
+
+    A pivot with a fixed value list, so Spark plans one aggregation and no
+    extra pass to find the distinct values.
+    """
+    c = with_utc_calendar(clean)
+    keys = ([facet] if facet else []) + ["weekday_num"]
+    vals = values if values is not None else list(range(24))
+    return c.groupBy(*keys).pivot(columns, vals).agg(F.avg("wait_time")).orderBy(*keys)

@@ -17,7 +17,7 @@ from waitlens.functions.rounding import round_half_even
 from waitlens.functions.stats import (pct, quantiles, sample_excess_kurtosis,
                                       sample_skewness)
 from waitlens.functions.text import strip_ws
-from waitlens.operators.frames import join_one_row
+from waitlens.operators.frames import with_group_total
 from waitlens.operators.joins import OBSERVATION_COLUMNS, with_zone
 
 
@@ -129,10 +129,9 @@ def parks_per_group(clean_ops: DataFrame) -> DataFrame:
 
 def tier_coverage(clean: DataFrame) -> DataFrame:
     """Rows and share per tier, with rides lacking a tier as their own (NULL) row."""
-    g = clean.groupBy("tier").agg(F.count(F.lit(1)).alias("rows"))
-    total = g.agg(F.sum("rows").alias("total"))
-    return join_one_row(g, total).select("tier", "rows",
-                                         pct(F.col("rows"), F.col("total")).alias("pct"))
+    g = with_group_total(clean.groupBy("tier").agg(F.count(F.lit(1)).alias("rows")),
+                         "rows", "total")
+    return g.select("tier", "rows", pct(F.col("rows"), F.col("total")).alias("pct"))
 
 
 def value_counts(clean: DataFrame) -> DataFrame:
@@ -147,10 +146,11 @@ def wait_histogram(clean: DataFrame, bins: int = 60) -> DataFrame:
     maximum.  The index from ``floor((v - a) / w)`` is corrected against the
     edges themselves so that floating error never moves a value across one.
     """
-    counts = value_counts(clean)
-    bounds = counts.agg(F.min("wait_time").cast("double").alias("a"),
-                        F.max("wait_time").cast("double").alias("b"))
-    bounds = bounds.withColumn("w", (F.col("b") - F.col("a")) / bins)
+    every = Window.partitionBy()
+    counts = (value_counts(clean)
+              .withColumn("a", F.min("wait_time").over(every).cast("double"))
+              .withColumn("b", F.max("wait_time").over(every).cast("double"))
+              .withColumn("w", (F.col("b") - F.col("a")) / bins))
     v = F.col("wait_time").cast("double")
     a, width = F.col("a"), F.col("w")
     raw = F.when(width > 0, F.floor((v - a) / width)).otherwise(0).cast("int")
@@ -158,14 +158,16 @@ def wait_histogram(clean: DataFrame, bins: int = 60) -> DataFrame:
     fixed = (F.when((raw > 0) & (v < a + raw * width), raw - 1)
              .when((raw < bins - 1) & (v >= a + (raw + 1) * width), raw + 1)
              .otherwise(raw))
-    per_bin = (join_one_row(counts, bounds).withColumn("bin", fixed)
-               .groupBy("bin").agg(F.sum("n").alias("rows")))
-    spine = join_one_row(counts.sparkSession.range(bins).select(F.col("id").cast("int")
-                                                                .alias("bin")), bounds)
-    return (spine.join(per_bin, "bin", "left")
-            .select("bin", (a + F.col("bin") * width).alias("lower"),
-                    (a + (F.col("bin") + 1) * width).alias("upper"),
-                    F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
+    per_bin = (counts.withColumn("bin", fixed).groupBy("bin")
+               .agg(F.sum("n").alias("rows"), F.first("a").alias("a"), F.first("w").alias("w")))
+    # At most ``bins`` rows: gather them into one map, then lay out every bin.
+    one = per_bin.agg(F.first("a").alias("a"), F.first("w").alias("w"),
+                      F.map_from_entries(F.collect_list(F.struct("bin", "rows"))).alias("m"))
+    laid = one.select("a", "w", "m", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    return laid.select(
+        "bin", (a + F.col("bin") * width).alias("lower"),
+        (a + (F.col("bin") + 1) * width).alias("upper"),
+        F.coalesce(F.try_element_at("m", F.col("bin")), F.lit(0)).cast("long").alias("rows"))
 
 
 def box_stats(clean: DataFrame, by: str = "operator") -> DataFrame:

@@ -356,3 +356,40 @@ def peak_park_by_operator(spark: SparkSession, location: str) -> DataFrame:
 
 def latest_measurements(spark: SparkSession, location: str, n: int = 800) -> DataFrame:
     return tk.latest_measurements(Tables(spark, location).wait_times, n)
+
+
+# ---------------------------------------------------------------- further views
+
+def park_operator_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Report operator group and display label of every registered park."""
+    return jn.park_operator_groups(Tables(spark, location).parks)
+
+
+def sheet_tier_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Rows and share of clean observations per tier taken from the corrected tier sheet."""
+    t = Tables(spark, location)
+    tiered = jn.attach_tiers(clean_of(t), jn.load_tiers(t.tier_sheet))
+    return pf.tier_coverage(tiered.withColumn("tier", F.col("sheet_tier")))
+
+
+def event_labels(spark: SparkSession, location: str) -> DataFrame:
+    """Rows and mean wait per normalised stored event label over clean observations."""
+    labelled = ev.normalize_event_label(clean_of(Tables(spark, location)))
+    return labelled.groupBy("event_label").agg(F.count(F.lit(1)).alias("rows"),
+                                               F.avg("wait_time").alias("mean_wait"))
+
+
+def continent_hour_heatmap(spark: SparkSession, location: str) -> DataFrame:
+    """Mean wait per continent, UTC weekday and park-local hour (hours as columns)."""
+    return pt.mean_heatmap(clean_of(Tables(spark, location)), "local_hour", "continent")
+
+
+def rides_per_park(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct tiered ride names per park and tier over clean observations."""
+    c = clean_of(Tables(spark, location)).where(F.col("tier").isNotNull())
+    return c.groupBy("park_name", "tier").agg(F.count_distinct("ride_name").alias("rides"))
+
+
+def newest_measurements(spark: SparkSession, location: str, n: int = 10) -> DataFrame:
+    """The ten newest observations, as a quick check of the latest collection."""
+    return tk.newest_rows(obs_of(Tables(spark, location)), n)
