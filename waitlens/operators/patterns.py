@@ -175,3 +175,47 @@ def mean_heatmap(clean: DataFrame, columns: str = "local_hour", facet: str | Non
     keys = ([facet] if facet else []) + ["weekday_num"]
     vals = values if values is not None else list(range(24))
     return c.groupBy(*keys).pivot(columns, vals).agg(F.avg("wait_time")).orderBy(*keys)
+
+
+def with_calendar(df: DataFrame, clock: str = "utc", zone: str = "timezone",
+                  ts: str = "timestamp") -> DataFrame:
+    """Date, hour, weekday name and number, month, weekend flag and week start.
+
+    ``clock='utc'`` reads them in UTC, ``clock='local'`` in the park's zone
+    column ``zone`` (NULL where the zone is unknown).
+    """
+    from waitlens.functions.calendar import local_wall_time, weekday_name
+    t = F.col(ts) if clock == "utc" else local_wall_time(ts, zone)
+    d = F.to_date(t)
+    return (df.withColumn("cal_date", d).withColumn("cal_hour", F.hour(t))
+            .withColumn("cal_weekday", weekday_name(d)).withColumn("cal_weekday_num", weekday_num(d))
+            .withColumn("cal_month", F.month(d))
+            .withColumn("cal_is_weekend", weekday_num(d) >= 5)
+            .withColumn("cal_week_start", week_start(d)))
+
+
+def value_distribution(df: DataFrame, col: str, by: list[str] | None = None) -> DataFrame:
+    """Rows and % share of each value of ``col``, overall or within each ``by`` group."""
+    keys = list(by or [])
+    g = df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy(*keys))
+    return g.withColumn("pct", F.col("rows") * 100.0 / total)
+
+
+def median_heatmap(clean: DataFrame, facet: str | None = None) -> DataFrame:
+    """Median wait per park-local hour (rows) and UTC weekday (columns 0-6), per facet."""
+    c = with_utc_calendar(clean)
+    keys = ([facet] if facet else []) + ["local_hour"]
+    return (c.groupBy(*keys).pivot("weekday_num", list(range(7)))
+            .agg(quantile("wait_time", 0.5)).orderBy(*keys))
+
+
+def peak_by(clean: DataFrame, group: str, dimension: str) -> DataFrame:
+    """Per ``group``, the ``dimension`` value with the highest median wait.
+
+    Ties go to the smallest value (earliest hour, Monday first, first name).
+    """
+    from waitlens.operators.topk import top_per_group
+    m = clean.groupBy(group, dimension).agg(quantile("wait_time", 0.5).alias("median_wait"))
+    return (top_per_group(m, [group], [F.desc("median_wait"), F.asc(dimension)], 1)
+            .select(group, dimension, "median_wait"))

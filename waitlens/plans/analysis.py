@@ -393,3 +393,33 @@ def rides_per_park(spark: SparkSession, location: str) -> DataFrame:
 def newest_measurements(spark: SparkSession, location: str, n: int = 10) -> DataFrame:
     """The ten newest observations, as a quick check of the latest collection."""
     return tk.newest_rows(obs_of(Tables(spark, location)), n)
+
+
+def operating_rows_by_local_hour(spark: SparkSession, location: str) -> DataFrame:
+    """Share of operating rows per park-local hour, a plausibility check of the zones."""
+    t = Tables(spark, location)
+    located = cl.with_local_hour(obs_of(t).where(F.col("status") == "OPERATING"),
+                                 t.park_config, how="inner")
+    return pt.value_distribution(located, "local_hour")
+
+
+def status_by_ride(spark: SparkSession, location: str) -> DataFrame:
+    """Rows and share of each status per park and ride."""
+    return pt.value_distribution(obs_of(Tables(spark, location)), "status",
+                                 ["park_name", "ride_name"])
+
+
+def median_heatmap_by_operator(spark: SparkSession, location: str) -> DataFrame:
+    """Median wait per operator and park-local hour, UTC weekdays as columns 0-6."""
+    return pt.median_heatmap(clean_ops_of(Tables(spark, location)), "operator")
+
+
+def headliner_hourly_curves(spark: SparkSession, location: str, k: int = 8,
+                            curves: int = 5) -> DataFrame:
+    """Hourly median of the first five of each park's top tier-1 rides."""
+    return tk.headliner_curves(clean_of(Tables(spark, location)), k, curves)
+
+
+def peak_hour_by_operator(spark: SparkSession, location: str) -> DataFrame:
+    """Per operator, the park-local hour with the highest median wait."""
+    return pt.peak_by(clean_ops_of(Tables(spark, location)), "operator", "local_hour")
