@@ -65,7 +65,7 @@ def test_top_rides_round_half_up(spark):
     days = day_frame(spark)
     wt, rides = facts_frame(spark, [("a", "A", 1, 10, m, "OPERATING", w)
                                     for m, w in zip(range(4), (12, 12, 12, 13))])
-    top = rp.top_rides_by_tier(rp.park_day_facts(days, wt, rides)).first()
+    top = rp.top_rides_by_tier(rp.ride_hours(rp.park_day_facts(days, wt, rides))).first()
     assert (top.avg_wait, top.rank, top.pct_of_tier_max) == (12.3, 1, 100.0)
 
 
@@ -76,7 +76,7 @@ def test_kpi_share_of_rides_operating(spark):
             ("a", "A", 1, 11, 0, "OPERATING", 20), ("b", "B", 1, 11, 1, "OPERATING", 40),
             ("c", "C", 2, 11, 2, "OPERATING", 60)]
     wt, rides = facts_frame(spark, rows)
-    k = rp.daily_kpis(days, rp.park_day_facts(days, wt, rides)).first()
+    k = rp.daily_kpis(days, rp.ride_hours(rp.park_day_facts(days, wt, rides))).first()
     assert k.pct_operating == 75
     assert (k.peak_hour, k.peak_wait, k.best_hour, k.best_wait) == (11, 40, 10, 30)
 
@@ -95,7 +95,7 @@ def test_star_ride_prefers_tier_one_and_never_tier_three(spark):
             + [("b", "Mid", 2, 10, m, "OPERATING", 60) for m in range(3)]
             + [("c", "Kid", 3, 10, m, "OPERATING", 90) for m in range(3)])
     wt, rides = facts_frame(spark, rows)
-    top = rp.top_rides_by_tier(rp.park_day_facts(days, wt, rides))
+    top = rp.top_rides_by_tier(rp.ride_hours(rp.park_day_facts(days, wt, rides)))
     assert rp.star_ride(days, top).first().star_ride == "Big"
     top2 = top.where(F.col("tier") == 3)
     assert rp.star_ride(days, top2).first().star_ride == "—"

@@ -68,7 +68,7 @@ def test_report_stream_matches_batch_stats(spark, tiny):
             "avg_wait", "max_wait"]
     t = Tables(spark, tiny)
     days = rp.park_days(t.park_schedules)
-    batch = rp.park_day_stats(days, rp.park_day_facts(days, t.wait_times, t.rides))
+    batch = rp.park_day_stats(days, rp.ride_hours(rp.park_day_facts(days, t.wait_times, t.rides)))
     emitted = streamed.select("park_id", "report_date")
     got = rows_of(streamed.select(*cols).collect())
     want = rows_of(batch.join(emitted, ["park_id", "report_date"], "left_semi")

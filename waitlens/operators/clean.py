@@ -61,30 +61,26 @@ def clean_observations(obs: DataFrame, config: DataFrame, high: int = 300) -> Da
 
 
 def cleaning_report(obs: DataFrame, config: DataFrame, high: int = 300) -> DataFrame:
-    """Rows removed by the cap, by a missing local hour and by de-duplication."""
+    """Rows removed by the cap, by a missing local hour and by de-duplication.
+
+    One grouped pass: rows are grouped by the duplicate keys plus the two
+    filter outcomes, and every count is a sum over those groups.
+    """
     flagged = (with_local_hour(obs, config)
-               .withColumn("capped_ok", F.col("wait_time").isNotNull()
-                           & (F.col("wait_time") <= high)))
-    counts = flagged.agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(~F.col("capped_ok")).alias("removed_by_cap"),
-        F.count_if(F.col("capped_ok") & F.col("local_hour").isNull())
-        .alias("removed_by_missing_local_hour"))
-    kept = flagged.where(F.col("capped_ok") & F.col("local_hour").isNotNull())
-    dups = (kept.groupBy(*DEDUP_KEYS).count()
-            .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("removed_by_duplicates")))
-    both = (counts.select("*", F.lit(None).cast("long").alias("removed_by_duplicates"))
-            .unionByName(dups.select(
-                F.lit(None).cast("long").alias("rows_in"),
-                F.lit(None).cast("long").alias("removed_by_cap"),
-                F.lit(None).cast("long").alias("removed_by_missing_local_hour"),
-                "removed_by_duplicates")))
-    out = both.agg(*[F.max(c).alias(c) for c in
-                     ("rows_in", "removed_by_cap", "removed_by_missing_local_hour",
-                      "removed_by_duplicates")])
-    return out.withColumn("rows_out", F.col("rows_in") - F.col("removed_by_cap")
-                          - F.col("removed_by_missing_local_hour")
-                          - F.col("removed_by_duplicates"))
+               .withColumn("capped_ok", F.coalesce(F.col("wait_time") <= high, F.lit(False)))
+               .withColumn("located", F.col("local_hour").isNotNull()))
+    g = flagged.groupBy(*DEDUP_KEYS, "capped_ok", "located").agg(F.count(F.lit(1)).alias("n"))
+    kept = F.col("capped_ok") & F.col("located")
+    out = g.agg(
+        F.sum("n").alias("rows_in"),
+        F.sum(F.when(~F.col("capped_ok"), F.col("n")).otherwise(0)).alias("removed_by_cap"),
+        F.sum(F.when(F.col("capped_ok") & ~F.col("located"), F.col("n")).otherwise(0))
+        .alias("removed_by_missing_local_hour"),
+        F.sum(F.when(kept, F.col("n") - 1).otherwise(0)).alias("removed_by_duplicates"))
+    return out.select(*[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in out.columns]
+                      ).withColumn("rows_out", F.col("rows_in") - F.col("removed_by_cap")
+                                   - F.col("removed_by_missing_local_hour")
+                                   - F.col("removed_by_duplicates"))
 
 
 def typical_hour_range() -> tuple:

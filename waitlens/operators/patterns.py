@@ -62,7 +62,7 @@ def weekday_profile(clean: DataFrame, by: str = "operator") -> DataFrame:
     """Median per weekday for every group, all seven days present."""
     c = with_utc_calendar(clean)
     g = median_by(c, [by, "weekday_num"])
-    spine = (c.select(by).distinct()
+    spine = (g.select(by).distinct()
              .select(by, F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday_num")))
     return (spine.join(g, [by, "weekday_num"], "left")
             .select(by, "weekday_num", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),

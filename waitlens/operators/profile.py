@@ -120,11 +120,13 @@ def low_coverage_parks(clean: DataFrame, min_days: int = 50) -> DataFrame:
 def parks_per_group(clean_ops: DataFrame) -> DataFrame:
     """Distinct observed parks per continent and per operator."""
     combos = clean_ops.select("park_name", "continent", "operator").distinct()
-    by_cont = combos.groupBy(F.col("continent").alias("value")).agg(
-        F.count_distinct("park_name").alias("parks")).withColumn("grouping", F.lit("continent"))
-    by_op = combos.groupBy(F.col("operator").alias("value")).agg(
-        F.count_distinct("park_name").alias("parks")).withColumn("grouping", F.lit("operator"))
-    return by_cont.unionByName(by_op).select("grouping", "value", "parks")
+    g = combos.groupingSets([["continent"], ["operator"]], "continent", "operator").agg(
+        F.count_distinct("park_name").alias("parks"), F.grouping_id().alias("gid"))
+    by_continent = F.col("gid") == 1
+    return g.select(F.when(by_continent, F.lit("continent")).otherwise(F.lit("operator"))
+                    .alias("grouping"),
+                    F.when(by_continent, F.col("continent")).otherwise(F.col("operator"))
+                    .alias("value"), "parks")
 
 
 def tier_coverage(clean: DataFrame) -> DataFrame:
@@ -227,23 +229,20 @@ def wait_density(clean: DataFrame, by: str = "operator", grid: int = 100) -> Dat
 def collection_summary(wait_times: DataFrame, rides: DataFrame, parks: DataFrame) -> DataFrame:
     """Rows and last save time per registered park, plus a total row with active parks.
 
-    Facts are reduced to one row per ride id before the join to rides, so the
-    join and the per-park aggregate see rides, not measurements.
+    Facts are reduced to one row per ride id before the join to rides; the
+    park rows and the total row come from one grouping-sets aggregate.
     """
     per_ride = wait_times.groupBy("ride_id").agg(F.count(F.lit(1)).alias("n"),
                                                  F.max("timestamp").alias("last"))
     per_park = (per_ride.join(rides.select("ride_id", "park_id"), "ride_id")
                 .groupBy("park_id").agg(F.sum("n").alias("n"), F.max("last").alias("last")))
     rows = (parks.select("park_id", "park_name").join(per_park, "park_id", "left")
-            .select("park_id", "park_name", F.coalesce("n", F.lit(0)).cast("long").alias("rows"),
-                    F.col("last").alias("last_saved"),
-                    F.lit(None).cast("long").alias("active_parks")))
-    total = rows.agg(F.lit(None).cast("long").alias("park_id"),
-                     F.lit(None).cast("string").alias("park_name"),
-                     F.sum("rows").cast("long").alias("rows"),
-                     F.max("last_saved").alias("last_saved"),
-                     F.count_if(F.col("rows") > 0).alias("active_parks"))
-    return rows.unionByName(total)
+            .withColumn("n", F.coalesce("n", F.lit(0)).cast("long")))
+    g = rows.groupingSets([["park_id", "park_name"], []], "park_id", "park_name").agg(
+        F.sum("n").cast("long").alias("rows"), F.max("last").alias("last_saved"),
+        F.count_if(F.col("n") > 0).alias("active"), F.grouping_id().alias("gid"))
+    return g.select("park_id", "park_name", "rows", "last_saved",
+                    F.when(F.col("gid") > 0, F.col("active")).cast("long").alias("active_parks"))
 
 
 def approx_park_wait_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:

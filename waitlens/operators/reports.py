@@ -67,13 +67,32 @@ def _operating_wait() -> Column:
     return F.when(F.col("status") == OPERATING, F.col("wait_time"))
 
 
-def park_day_stats(days: DataFrame, facts: DataFrame) -> DataFrame:
+def ride_hours(facts: DataFrame) -> DataFrame:
+    """One row per park-day, ride and UTC hour: the reduced facts every report part reads.
+
+    ``n`` counts rows, ``n_op`` operating rows, ``op_sum``/``op_cnt`` the
+    operating waits, ``max_wait`` the largest wait of any status.  A ride's
+    name and tier follow from (park, ride id), so grouping by them splits
+    nothing.  Reducing first means the facts are read once per report and
+    the later aggregates see rides and hours, not measurements.
+    """
+    op = _operating_wait()
+    return facts.groupBy("park_id", "report_date", "ride_id", "ride_name", "tier",
+                         F.hour("timestamp").alias("h")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == OPERATING).alias("n_op"),
+        F.sum(op).alias("op_sum"), F.count(op).alias("op_cnt"), F.max("wait_time").alias("max_wait"))
+
+
+def _mean(total: str = "op_sum", count: str = "op_cnt") -> Column:
+    return F.try_divide(F.sum(total).cast("double"), F.sum(count))
+
+
+def park_day_stats(days: DataFrame, rh: DataFrame) -> DataFrame:
     """Rows, rides, operating rows, operating mean and max wait per park-day."""
-    agg = facts.groupBy("park_id", "report_date").agg(
-        F.count(F.lit(1)).alias("total_measurements"),
-        F.count_distinct("ride_id").alias("num_rides"),
-        F.count_if(F.col("status") == OPERATING).alias("operating_count"),
-        F.avg(_operating_wait()).alias("avg_wait"), F.max("wait_time").alias("max_wait"))
+    agg = rh.groupBy("park_id", "report_date").agg(
+        F.sum("n").alias("total_measurements"), F.count_distinct("ride_id").alias("num_rides"),
+        F.sum("n_op").alias("operating_count"), _mean().alias("avg_wait"),
+        F.max("max_wait").alias("max_wait"))
     j = days.select("park_id", "report_date", "opening_time").join(
         agg, ["park_id", "report_date"], "left")
     return j.select("park_id", "report_date",
@@ -93,12 +112,11 @@ def with_sufficiency(stats: DataFrame, min_collections: int = 6) -> DataFrame:
             .withColumn("skip_reason", F.when(~enough, reason)))
 
 
-def top_rides_by_tier(facts: DataFrame, n: int = 3, min_count: int = 3) -> DataFrame:
+def top_rides_by_tier(rh: DataFrame, n: int = 3, min_count: int = 3) -> DataFrame:
     """Per park-day and tier, the ``n`` ride names with the highest operating mean."""
-    ops = facts.where((F.col("status") == OPERATING) & F.col("wait_time").isNotNull()
-                      & F.col("tier").isNotNull())
-    g = (ops.groupBy("park_id", "report_date", "tier", "ride_name")
-         .agg(F.count(F.lit(1)).alias("rows"), F.avg("wait_time").alias("m"))
+    g = (rh.where(F.col("tier").isNotNull())
+         .groupBy("park_id", "report_date", "tier", "ride_name")
+         .agg(F.sum("op_cnt").alias("rows"), _mean().alias("m"))
          .where(F.col("rows") >= min_count)
          .withColumn("avg_wait", round_half_up("m")))
     w = Window.partitionBy("park_id", "report_date", "tier")
@@ -123,30 +141,27 @@ def star_ride(days: DataFrame, top: DataFrame) -> DataFrame:
                     F.col("star_tier").cast("int").alias("star_tier")))
 
 
-def star_hourly(facts: DataFrame, stars: DataFrame) -> DataFrame:
+def star_hourly(rh: DataFrame, stars: DataFrame) -> DataFrame:
     """Hourly operating mean of each park-day's star ride; the first peak hour marked."""
     s = (stars.where(F.col("star_ride") != NO_STAR)
          .select("park_id", "report_date", F.col("star_ride").alias("ride_name")))
-    ops = facts.where((F.col("status") == OPERATING) & F.col("wait_time").isNotNull())
-    g = (ops.join(s, ["park_id", "report_date", "ride_name"])
-         .groupBy("park_id", "report_date", F.hour("timestamp").alias("hour"))
-         .agg(round_half_up(F.avg("wait_time")).alias("avg_wait")))
+    g = (rh.join(s, ["park_id", "report_date", "ride_name"])
+         .groupBy("park_id", "report_date", F.col("h").alias("hour"))
+         .agg(F.sum("op_cnt").alias("_c"), round_half_up(_mean()).alias("avg_wait"))
+         .where(F.col("_c") > 0).drop("_c"))
     w = Window.partitionBy("park_id", "report_date").orderBy(F.desc("avg_wait"), "hour")
     return g.withColumn("is_peak", F.row_number().over(w) == 1)
 
 
-def daily_kpis(days: DataFrame, facts: DataFrame) -> DataFrame:
+def daily_kpis(days: DataFrame, rh: DataFrame) -> DataFrame:
     """Peak and best hour by rounded operating mean, their waits, and % rides operating.
 
-    Facts are first reduced to one row per ride and hour, so both distinct
-    counts become plain counts over that small set.
+    Each ride-hour row is one distinct ride of that hour, so both distinct
+    counts become plain counts.
     """
-    per_ride = (facts.groupBy("park_id", "report_date", F.hour("timestamp").alias("h"), "ride_id")
-                .agg(F.max((F.col("status") == OPERATING).cast("int")).alias("op"),
-                     F.sum(_operating_wait()).alias("s"), F.count(_operating_wait()).alias("c")))
-    hourly = (per_ride.groupBy("park_id", "report_date", "h")
-              .agg(F.count(F.lit(1)).alias("t"), F.sum("op").alias("o"),
-                   round_half_up(F.sum("s") / F.sum("c")).alias("m")))
+    hourly = (rh.groupBy("park_id", "report_date", "h")
+              .agg(F.count(F.lit(1)).alias("t"), F.count_if(F.col("n_op") > 0).alias("o"),
+                   round_half_up(_mean()).alias("m")))
     has_m = F.col("m").isNotNull()
     kp = hourly.groupBy("park_id", "report_date").agg(
         F.max(F.when(has_m, F.struct("m", (-F.col("h")).alias("nh")))).alias("peak"),
@@ -194,13 +209,14 @@ def daily_reports(days: DataFrame, wait_times: DataFrame, rides: DataFrame,
     """One nested report row per park-day with outcome ``done``, ``skipped`` or ``error``.
 
     ``days`` carries ``park_id, report_date, opening_time, closing_time,
-    park_name``.  All parts are aggregates keyed by the park-day, joined once.
+    park_name``.  The facts are reduced to ride-hours once; every part is an
+    aggregate of that table keyed by the park-day, and the parts are joined.
     """
-    facts = park_day_facts(days, wait_times, rides)
-    stats = with_sufficiency(park_day_stats(days, facts), min_collections)
-    top = top_rides_by_tier(facts)
+    rh = ride_hours(park_day_facts(days, wait_times, rides))
+    stats = with_sufficiency(park_day_stats(days, rh), min_collections)
+    top = top_rides_by_tier(rh)
     stars = star_ride(days, top)
-    kpis = daily_kpis(days, facts)
+    kpis = daily_kpis(days, rh)
     nested = (top.groupBy("park_id", "report_date")
               .agg(F.array_sort(F.collect_list(F.struct(
                   "tier", "rank", "ride_name", "avg_wait"))).alias("top_rides")))

@@ -29,7 +29,9 @@ def _all_days(t: Tables) -> DataFrame:
 
 
 def _facts(t: Tables, days: DataFrame | None = None) -> DataFrame:
-    return rp.park_day_facts(days if days is not None else _all_days(t), t.wait_times, t.rides)
+    """Ride-hours of every scheduled park-day (or of ``days``)."""
+    return rp.ride_hours(rp.park_day_facts(days if days is not None else _all_days(t),
+                                           t.wait_times, t.rides))
 
 
 def closed_park_days(spark: SparkSession, location: str, as_of=rp.DEFAULT_AS_OF) -> DataFrame:
