@@ -195,3 +195,11 @@ def test_tier_sheet_overrides_and_trim(spark):
     df = obs_rows(spark, [(5, "OPERATING", "Comet", "Alpha ", dt.datetime(2026, 1, 1, tzinfo=UTC)),
                           (5, "OPERATING", "Other", "Alpha", dt.datetime(2026, 1, 1, tzinfo=UTC))])
     assert attach_tiers(df, load_tiers(sheet), require=True).count() == 1
+
+
+def test_continent_zone_variant_falls_back_to_utc(spark):
+    ts = dt.datetime(2026, 1, 15, 2, 0, tzinfo=UTC)
+    df = obs_rows(spark, [(5, "OPERATING", "A", "P", ts)]).withColumn("continent", F.lit("Oceania"))
+    other = obs_rows(spark, [(5, "OPERATING", "A", "P", ts)]).withColumn("continent", F.lit("Africa"))
+    assert cl.with_continent_local_hour(df).first().local_hour == 13
+    assert cl.with_continent_local_hour(other).first().local_hour == 2

@@ -27,3 +27,13 @@ def test_changed_type_and_missing_column_fail(spark, tiny):
     rides.write.parquet(os.path.join(folder, "rides.parquet"))
     with pytest.raises(SchemaMismatch):
         read_table(spark, folder, "rides")
+
+
+def test_csv_export_reads_back_typed(spark, tiny):
+    from waitlens.sources.tables import read_csv_table
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    parks = read_table(spark, tiny, "parks")
+    parks.write.option("header", True).csv(os.path.join(folder, "parks"))
+    back = read_csv_table(spark, os.path.join(folder, "parks"), "parks")
+    assert back.schema == parks.schema
+    assert sorted(back.collect()) == sorted(parks.collect())

@@ -49,3 +49,8 @@ TIER_OVERRIDES = (("Monsters, Inc. Ride & Go Seek!", 2),)
 
 # Label of rows without an event once event names are normalised.
 NO_EVENT_LABEL = "Sin evento"
+
+# Time zone assumed per continent by the quick first-pass analysis, UTC otherwise.
+CONTINENT_ZONES = (("North America", "America/New_York"), ("Europe", "Europe/Paris"),
+                   ("Asia", "Asia/Tokyo"), ("Oceania", "Australia/Sydney"),
+                   ("South America", "America/Mexico_City"))

@@ -172,28 +172,29 @@ def wait_histogram(clean: DataFrame, bins: int = 60) -> DataFrame:
         F.coalesce(F.try_element_at("m", F.col("bin")), F.lit(0)).cast("long").alias("rows"))
 
 
-def box_stats(clean: DataFrame, by: str = "operator") -> DataFrame:
-    """Quartiles, whiskers within 1.5 IQR and outlier count per group.
+def box_stats(clean: DataFrame, by: str | list[str] = "operator") -> DataFrame:
+    """Quartiles, whiskers within 1.5 IQR and outlier count per group, by median.
 
     Runs on per-(group, wait) counts, so the facts are read and combined once;
     quantiles use the counts as frequencies.
     """
-    counts = clean.groupBy(by, "wait_time").agg(F.count(F.lit(1)).alias("n"))
-    q = counts.groupBy(by).agg(
+    keys = [by] if isinstance(by, str) else list(by)
+    counts = clean.groupBy(*keys, "wait_time").agg(F.count(F.lit(1)).alias("n"))
+    q = counts.groupBy(*keys).agg(
         F.sum("n").alias("rows"),
         F.percentile("wait_time", [0.25, 0.5, 0.75], F.col("n")).alias("q"))
-    q = q.select(by, "rows", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+    q = q.select(*keys, "rows", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                  F.col("q")[2].alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
-    j = counts.join(q, by)
+    j = counts.join(q, keys)
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
     v = F.col("wait_time")
-    return (j.groupBy(by, "rows", "q1", "median", "q3", "iqr")
+    return (j.groupBy(*keys, "rows", "q1", "median", "q3", "iqr")
             .agg(F.min(F.when(v >= lo, v)).alias("lower_whisker"),
                  F.max(F.when(v <= hi, v)).alias("upper_whisker"),
                  F.sum(F.when((v < lo) | (v > hi), F.col("n")).otherwise(0))
                  .cast("long").alias("outliers"))
-            .orderBy("median", by))
+            .orderBy("median", *keys))
 
 
 def wait_density(clean: DataFrame, by: str = "operator", grid: int = 100) -> DataFrame:

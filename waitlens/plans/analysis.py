@@ -423,3 +423,8 @@ def headliner_hourly_curves(spark: SparkSession, location: str, k: int = 8,
 def peak_hour_by_operator(spark: SparkSession, location: str) -> DataFrame:
     """Per operator, the park-local hour with the highest median wait."""
     return pt.peak_by(clean_ops_of(Tables(spark, location)), "operator", "local_hour")
+
+
+def box_stats_by_continent(spark: SparkSession, location: str) -> DataFrame:
+    """Box-plot figures of clean waits per continent, ordered by median."""
+    return pf.box_stats(clean_of(Tables(spark, location)), "continent")

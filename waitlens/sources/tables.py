@@ -63,6 +63,12 @@ def read_table(spark: SparkSession, location: str, name: str, *,
     return spark.read.schema(declared).parquet(path)
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a header CSV export of a table with the table's declared schema."""
+    use_utc(spark)
+    return spark.read.schema(SCHEMAS[name]).option("header", True).option("mode", "PERMISSIVE").csv(path)
+
+
 class Tables:
     """Lazily opened tables of one location, each scanned at most once per plan."""
 
