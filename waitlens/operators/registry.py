@@ -32,12 +32,17 @@ def register_parks(parks: DataFrame, config: DataFrame) -> DataFrame:
 
 
 def first_seen_rides(entities: DataFrame, parks: DataFrame) -> DataFrame:
-    """Per (park, ride id) of the parsed payloads, the name of the earliest occurrence."""
+    """Per (park, ride id) of the parsed payloads, the name of the earliest occurrence.
+
+    Occurrences order by poll time, then position; two payloads landed for the
+    same instant fall back to the smaller name, so reruns pick the same one.
+    """
     resolved = (entities.where(F.col("ride_id") != "")
                 .join(parks.select("park_id", "park_name"), "park_name"))
-    return resolved.groupBy("park_id", "ride_id").agg(
-        F.min_by("ride_name", F.struct("polled_at", "position")).alias("ride_name"),
-        F.min(F.struct("polled_at", "position")).alias("first_seen"))
+    first = resolved.groupBy("park_id", "ride_id").agg(
+        F.min(F.struct("polled_at", "position", "ride_name")).alias("_f"))
+    return first.select("park_id", "ride_id", F.col("_f.ride_name").alias("ride_name"),
+                        F.struct("_f.polled_at", "_f.position").alias("first_seen"))
 
 
 def register_rides(rides: DataFrame, entities: DataFrame, parks: DataFrame) -> DataFrame:
