@@ -56,6 +56,6 @@ def register_schedules(schedules: DataFrame, parsed: DataFrame, parks: DataFrame
     """Parsed park-days absent from ``schedules``; the earliest fetch wins per park-day."""
     resolved = parsed.join(parks.select("park_id", "park_name"), "park_name")
     first = resolved.groupBy("park_id", F.col("requested_date").alias("date")).agg(
-        F.min_by(F.struct("opening_time", "closing_time"), "fetched_at").alias("s"))
+        F.min(F.struct("fetched_at", "opening_time", "closing_time")).alias("s"))
     new = first.join(schedules.select("park_id", "date"), ["park_id", "date"], "left_anti")
     return new.select("park_id", "date", "s.opening_time", "s.closing_time")
