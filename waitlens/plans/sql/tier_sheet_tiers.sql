@@ -1,7 +1,12 @@
 SELECT r.park_id, r.ride_id, r.ride_name, s.sheet_tier
 FROM rides r JOIN parks p ON r.park_id = p.park_id
-LEFT JOIN (SELECT regexp_replace(park_name, '^\s+|\s+$', '', 'g') AS sp,
-                  regexp_replace(ride_name, '^\s+|\s+$', '', 'g') AS sr, min(tier) AS sheet_tier
-           FROM tier_sheet GROUP BY ALL) s
+LEFT JOIN (SELECT sp, sr,
+                  -- manual tier corrections by ride name
+                  min(CAST(CASE WHEN sr = 'Monsters, Inc. Ride & Go Seek!' THEN 2 ELSE tier END
+                           AS INTEGER)) AS sheet_tier
+           FROM (SELECT regexp_replace(park_name, '^\s+|\s+$', '', 'g') AS sp,
+                        regexp_replace(ride_name, '^\s+|\s+$', '', 'g') AS sr, tier
+                 FROM tier_sheet) AS trimmed
+           GROUP BY sp, sr) s
   ON regexp_replace(p.park_name, '^\s+|\s+$', '', 'g') = s.sp
  AND regexp_replace(r.ride_name, '^\s+|\s+$', '', 'g') = s.sr
