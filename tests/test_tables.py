@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from waitlens.session import path_exists
 from waitlens.sources.tables import SchemaMismatch, read_table, table_row_counts
 
 
@@ -37,3 +38,11 @@ def test_csv_export_reads_back_typed(spark, tiny):
     back = read_csv_table(spark, os.path.join(folder, "parks"), "parks")
     assert back.schema == parks.schema
     assert sorted(back.collect()) == sorted(parks.collect())
+
+
+def test_path_exists_asks_the_path_file_system(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert path_exists(spark, folder)
+    assert path_exists(spark, "file://" + folder)
+    assert not path_exists(spark, os.path.join(folder, "missing"))
+    assert not path_exists(spark, "file://" + os.path.join(folder, "missing"))

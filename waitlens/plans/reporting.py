@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from waitlens.operators import reports as rp
 from waitlens.operators.frames import join_one_row
+from waitlens.session import path_exists
 from waitlens.sources.schemas import SCHEMAS
 from waitlens.sources.tables import Tables
 
@@ -99,7 +100,7 @@ def daily_park_reports(spark: SparkSession, location: str, as_of=rp.DEFAULT_AS_O
 def current_queue(spark: SparkSession, location: str, warehouse: str | None) -> DataFrame:
     """Queue state: the stored queue overlaid with the latest logged row per park-day."""
     base = Tables(spark, location).report_queue.withColumn("_src", F.lit(0))
-    if warehouse is None or not os.path.exists(os.path.join(warehouse, QUEUE_LOG)):
+    if warehouse is None or not path_exists(spark, os.path.join(warehouse, QUEUE_LOG)):
         return base.drop("_src")
     log = (spark.read.schema(SCHEMAS["report_queue"]).parquet(os.path.join(warehouse, QUEUE_LOG))
            .withColumn("_src", F.lit(1)))

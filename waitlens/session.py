@@ -63,3 +63,16 @@ def shared_dir(spark: SparkSession, name: str) -> str:
         spark.conf.set("spark.checkpoint.dir", base)
     spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
     return os.path.join(base, name)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system its scheme names (local, HDFS, object store).
+
+    Shared folders on a cluster are usually not local paths, so existence is
+    asked of Hadoop's file system for the path rather than of ``os.path``.
+    """
+    jvm = getattr(spark, "_jvm", None)
+    if jvm is None:
+        return os.path.exists(path)
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
