@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from waitlens.functions.rounding import round_half_even, round_half_up
 from waitlens.operators import clean as cl
 from waitlens.operators import events as ev
+from waitlens.operators.frames import broadcast_when_small
 from waitlens.operators import patterns as pt
 from waitlens.operators import profile as pf
 from waitlens.sources import config as cfg
@@ -203,3 +204,20 @@ def test_continent_zone_variant_falls_back_to_utc(spark):
     other = obs_rows(spark, [(5, "OPERATING", "A", "P", ts)]).withColumn("continent", F.lit("Africa"))
     assert cl.with_continent_local_hour(df).first().local_hour == 13
     assert cl.with_continent_local_hour(other).first().local_hour == 2
+
+
+def test_broadcast_hint_only_under_the_row_bound(spark):
+    facts = spark.range(100).withColumnRenamed("id", "k")
+    lookup = spark.range(5).withColumnRenamed("id", "k")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = facts.join(broadcast_when_small(lookup, max_rows=5), "k")
+        large = facts.join(broadcast_when_small(lookup, max_rows=4), "k")
+        small_plan = small._jdf.queryExecution().executedPlan().toString()
+        large_plan = large._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in small_plan
+        assert "BroadcastHashJoin" not in large_plan
+        assert small.count() == large.count() == 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

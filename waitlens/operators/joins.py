@@ -4,7 +4,8 @@ Dimension tables (parks, rides, configuration, holidays, locations, tier
 sheet) are a few thousand rows at most; they are not hinted, so Catalyst
 broadcasts them when their measured size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and falls back to a shuffle join
-(with AQE skew splitting) beyond it.  Only the fixed holiday list is hinted.
+(with AQE skew splitting) beyond it.  The holiday keys are hinted once a
+count shows them under a fixed row bound.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from waitlens.functions.rules import (BRAND_RULES, DEFAULT_BRAND, DEFAULT_OPERAT
                                      DEFAULT_OPERATOR_GROUP, OPERATOR_GROUP_LABELS,
                                      OPERATOR_GROUP_RULES, TIER_OVERRIDES)
 from waitlens.functions.text import contains_any, first_rule, strip_ws
+from waitlens.operators.frames import broadcast_when_small
 from waitlens.sources.config import operators, zones
 
 OBSERVATION_COLUMNS = ("measurement_id", "ride_id", "timestamp", "weekday", "status",
@@ -67,7 +69,7 @@ def with_holiday_flag(df: DataFrame, holidays: DataFrame, ts: str = "timestamp")
 
     A left join to de-duplicated keys, so the row count never changes.
     """
-    keys = F.broadcast(holiday_keys(holidays))
+    keys = broadcast_when_small(holiday_keys(holidays))
     joined = df.join(keys, (df["country"] == keys["h_country"])
                      & (utc_date(df[ts]) == keys["h_date"]), "left")
     return (joined.withColumn("is_holiday", F.when(F.col("h_date").isNotNull(), 1)
