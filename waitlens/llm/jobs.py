@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from waitlens.llm.decontaminate import contamination, phrase_matches
+from waitlens.llm.exact_dedup import exact_duplicates
+from waitlens.llm.packing import pack_documents
 from waitlens.llm.store import read_text_table
 from waitlens.llm.token_counts import count_tokens
 from waitlens.llm.toxicity import toxicity_scores as score_toxicity
@@ -31,3 +33,13 @@ def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
 def token_counts(spark: SparkSession, location: str) -> DataFrame:
     """Tokens of every document under the 32k piece vocabulary."""
     return count_tokens(read_text_table(spark, location, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def equal_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of documents whose texts differ in white space at most."""
+    return exact_duplicates(read_text_table(spark, location, "documents"))
+
+
+def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's token pieces with their places in training sequences."""
+    return pack_documents(read_text_table(spark, location, "documents"), tokenizer_file("byte_bpe_50k.json"))
