@@ -65,4 +65,4 @@ def test_proximity_finds_a_phrase_with_an_inserted_word(spark):
     items = spark.createDataFrame([(1, "red green blue")], "item_id long, text string")
     for slop, expected in ((0, {2}), (1, {1, 2})):
         found = phrase_matches(docs, items, slop=slop).where("size(hits) > 0")
-        assert {r.doc_id for r in found.collect()} == expected
+        assert {r.document.doc_id for r in found.collect()} == expected

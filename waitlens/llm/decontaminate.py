@@ -26,9 +26,6 @@ BLOCK_BYTES = 4 << 20
 
 _HIT = T.StructType([T.StructField("item_id", T.StringType()), T.StructField("start", T.LongType()),
                      T.StructField("length", T.LongType())])
-_MATCHES = T.StructType([
-    T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType()),
-    T.StructField("n_words", T.LongType()), T.StructField("hits", T.ArrayType(_HIT))])
 _ARROW_HITS = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("length", pa.int64())]))
 
 
@@ -86,7 +83,8 @@ def _search(block, slop: int):
         for batch in batches:
             hits: list[list] = batch.column("hits").to_pylist()
             n_words: list[int] = []
-            for first, texts in text_slices(batch, size=1 << 25):
+            documents = pa.RecordBatch.from_struct_array(batch.column("document"))
+            for first, texts in text_slices(documents, size=1 << 25):
                 words, bounds = word_hashes(texts, ALPHANUMERIC)
                 n_words.extend(np.diff(bounds).tolist())
                 if not queries or not len(words):
@@ -101,8 +99,8 @@ def _search(block, slop: int):
                     for d, s in zip(doc[fits].tolist(), (starts - bounds[doc])[fits].tolist()):
                         hits[first + d].extend({"item_id": i, "start": s, "length": len(run_)} for i in ids)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text"), pa.array(n_words, pa.int64()),
-                 pa.array(hits, _ARROW_HITS)], names=["doc_id", "text", "n_words", "hits"])
+                [batch.column("document"), pa.array(n_words, pa.int64()), pa.array(hits, _ARROW_HITS)],
+                names=["document", "n_words", "hits"])
     return run
 
 
@@ -119,17 +117,16 @@ def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> It
 def phrase_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = 0) -> DataFrame:
     """Every document with its number of words and all places where a benchmark phrase stands.
 
-    Returns ``doc_id``, ``text``, ``n_words`` and ``hits``, an array of (item_id, start
-    word, length).  Words are runs of letters, digits and non-ASCII characters, with
-    A-Z read as a-z.  Null texts have no words and no hits; repeated documents are
-    searched each; without benchmark items nothing is hit; other columns are ignored.
+    Returns ``document`` (the whole row), ``n_words`` and ``hits``, an array of (item_id, start
+    word, length).  Words are runs of letters, digits and non-ASCII characters, with A-Z read
+    as a-z.  Null texts have no words and no hits; repeated documents are searched each;
+    without benchmark items nothing is hit.
     """
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                        F.lit(0).cast("long").alias("n_words"),
+    found = docs.select(F.struct("*").alias("document"), F.lit(0).cast("long").alias("n_words"),
                         F.array().cast(T.ArrayType(_HIT)).alias("hits"))
-    context = docs.sparkSession.sparkContext
+    schema, context = found.schema, docs.sparkSession.sparkContext
     for items in benchmark_blocks(benchmark):
-        found = found.mapInArrow(_search(context.broadcast(phrases(items, window)), slop), _MATCHES)
+        found = found.mapInArrow(_search(context.broadcast(phrases(items, window)), slop), schema)
     return found
 
 
@@ -144,6 +141,6 @@ def contamination(matches: DataFrame) -> DataFrame:
             F.greatest(a["end"], s["end"]).alias("end")))
     items = F.array_sort(F.array_distinct(F.col("hits.item_id")))
     return matches.select(
-        "doc_id", "n_words", covered["n"].alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        "document.doc_id", "n_words", covered["n"].alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"))

@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitlens.llm.decontaminate import contamination, phrase_matches
 from waitlens.llm.exact_dedup import exact_duplicates
+from waitlens.llm.html_template import extract_articles
+from waitlens.llm.line_dedup import without_repeats
 from waitlens.llm.packing import pack_documents
+from waitlens.llm.resampling import importance_sample
+from waitlens.llm.set_join import similar_documents
 from waitlens.llm.store import read_text_table
 from waitlens.llm.token_counts import count_tokens
 from waitlens.llm.toxicity import toxicity_scores as score_toxicity
@@ -26,7 +30,7 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
     """How much of every document stands in the benchmark, by runs of ten words."""
-    return contamination(phrase_matches(read_text_table(spark, location, "documents"),
+    return contamination(phrase_matches(read_text_table(spark, location, "documents").select("doc_id", "text"),
                                         read_text_table(spark, location, "benchmark")))
 
 
@@ -43,3 +47,24 @@ def equal_documents(spark: SparkSession, location: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
     """Every document's token pieces with their places in training sequences."""
     return pack_documents(read_text_table(spark, location, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def article_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_articles(read_text_table(spark, location, "pages"))
+
+
+def quality_sample(spark: SparkSession, location: str) -> DataFrame:
+    """Documents drawn by how much they read like those labelled good."""
+    return importance_sample(read_text_table(spark, location, "documents"),
+                             read_text_table(spark, location, "labels"))
+
+
+def deduplicated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    return without_repeats(read_text_table(spark, location, "documents").select("doc_id", "text"))
+
+
+def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Classes of documents that share most of their word shingles."""
+    return similar_documents(read_text_table(spark, location, "documents"))
