@@ -38,6 +38,7 @@ PERCENT = 75
 FREQUENT = 16
 HUBS = 3
 _BITMAP_WORDS = 1 << 18
+_RANGES = 1024
 
 
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
@@ -143,7 +144,8 @@ def _postings(shared: Broadcast, boundary: int):
     return run
 
 
-def _sets(shared: Broadcast):
+def _chosen_sets(shared: Broadcast, name: str, content):
+    """The sets of the documents in the bitmap, each as ``content`` makes of it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
@@ -153,25 +155,53 @@ def _sets(shared: Broadcast):
                 sets = shingle_sets(texts) if texts else []
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([set_number(s) for s in sets], pa.int64()),
-                     pa.array([s.tobytes() for s in sets], pa.binary())], names=["set", "shingles"])
+                     pa.array([content(s) for s in sets], pa.binary())], names=["set", name])
     return run
 
 
-def _similar(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for part in pairs:
-        linked = []
-        for x, y in zip(part["x"], part["y"]):
-            one, two = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(np.intersect1d(one, two, assume_unique=True))
-            linked.append(100 * both >= PERCENT * (len(one) + len(two) - both))
-        yield part.loc[linked, ["a", "b"]]
+def sketch(shingles: np.ndarray) -> bytes:
+    """How many elements fall into each of 1024 ranges, up to 255."""
+    return np.minimum(np.bincount((shingles >> np.uint64(54)).astype(np.int64), minlength=_RANGES), 255).astype(
+        np.uint8).tobytes()
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the candidate pairs whose whole sets are similar."""
-    one = sets.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
-    two = sets.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
-    return keep(pairs.join(one, "a").join(two, "b").mapInPandas(_similar, "a long, b long"), "similar")
+def _similar_sketches(one: pd.DataFrame) -> np.ndarray:
+    """Whether two sets can be similar: they share no more of a range than the smaller part there."""
+    x, y = (np.frombuffer(b"".join(one[c]), np.uint8).reshape(-1, _RANGES) for c in ("x", "y"))
+    both = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+    union = x.sum(axis=1, dtype=np.int64) + y.sum(axis=1, dtype=np.int64) - both
+    return (100 * both >= PERCENT * union) | (x == 255).any(axis=1) | (y == 255).any(axis=1)
+
+
+def _similar_sets(part: pd.DataFrame) -> np.ndarray:
+    linked = np.zeros(len(part), dtype=bool)
+    for i, (x, y) in enumerate(zip(part["x"], part["y"])):
+        one, two = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        both = len(np.intersect1d(one, two, assume_unique=True))
+        linked[i] = 100 * both >= PERCENT * (len(one) + len(two) - both)
+    return linked
+
+
+def similar_pairs(texts: DataFrame, firsts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Those of the candidate pairs (``a``, ``b``) whose whole sets are similar.
+
+    Sketches rule out most other pairs first, so that few whole sets are moved.
+    """
+    pairs = keep(candidates, "candidates")
+    for name, content, test in (("sketches", sketch, _similar_sketches), ("sets", np.ndarray.tobytes, _similar_sets)):
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+        ids = firsts.join(ends, "set").where("first_id is not null")
+        chosen = texts.sparkSession.sparkContext.broadcast(bitmap(ids, "first_id"))
+        sets = keep(texts.mapInArrow(_chosen_sets(chosen, name, content), f"set long, {name} binary"), name)
+
+        def check(parts: Iterator[pd.DataFrame], test=test) -> Iterator[pd.DataFrame]:
+            for part in parts:
+                yield part.loc[test(part), ["a", "b"]]
+
+        one = sets.select(F.col("set").alias("a"), F.col(name).alias("x"))
+        two = sets.select(F.col("set").alias("b"), F.col(name).alias("y"))
+        pairs = keep(pairs.join(one, "a").join(two, "b").mapInPandas(check, "a long, b long"), "similar")
+    return pairs
 
 
 def _may_link(a: str, b: str):
@@ -231,14 +261,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shared = context.broadcast((bitmap(firsts.where("first_id is not null"), "first_id"), bitmap(frequent, "shingles")))
     postings = texts.mapInArrow(_postings(shared, boundary), "key long, set long, size int, place int, parts byte")
     repeated = postings.withColumn("n", F.expr("count(*) over (partition by key)")).where("n > 1").drop("n")
-    lists = keep(repeated.distinct(), "lists")
-
-    wanted = firsts.join(lists.select("set").distinct(), "set")
-    chosen = context.broadcast(bitmap(wanted.where("first_id is not null"), "first_id"))
-    sets = keep(texts.mapInArrow(_sets(chosen), "set long, shingles binary").dropDuplicates(["set"]), "sets")
+    lists = keep(repeated, "lists")
 
-    links = linked_pairs(hub_pairs(lists), sets)
-    links = links.union(linked_pairs(remaining_pairs(lists, connected_components(links)), sets))
+    links = similar_pairs(texts, firsts, hub_pairs(lists))
+    links = links.union(similar_pairs(texts, firsts, remaining_pairs(lists, connected_components(links))))
     components = connected_components(links)
 
     member = firsts.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
