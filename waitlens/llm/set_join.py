@@ -12,7 +12,7 @@ shingles last), which gives each set its signatures:
 
 The boundary is where enumerating pairs starts to cost more than scanning the lists.
 
-Lists are compared in two steps.  First every set of a list is compared with a few hubs;
+Lists are compared in steps.  First every set of a list is compared with a few hubs;
 that joins most groups of near copies.  Then every set outside the list's main component
 is compared with all members of other components.  Pairs within a component need no look,
 so a large group of near copies never gives all its pairs, and no link is lost.
@@ -134,13 +134,14 @@ def _postings(shared: Broadcast, boundary: int):
                 for s in shingle_sets(texts) if texts else ():
                     if len(s) > 1:
                         keys, places, parts = signatures(s, frequent, boundary)
+                        rare = len(s) - np.count_nonzero(in_bitmap(frequent, s))
                         out.append((keys.view(np.int64), np.full(len(keys), set_number(s)),
-                                    np.full(len(keys), len(s)), places, parts))
+                                    np.full(len(keys), len(s)), np.full(len(keys), rare), places, parts))
                 if out:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.concatenate(c), t) for c, t in zip(zip(*out), (
-                            pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int8()))],
-                        names=["key", "set", "size", "place", "parts"])
+                            pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int8()))],
+                        names=["key", "set", "size", "rare", "place", "parts"])
     return run
 
 
@@ -216,24 +217,34 @@ def _pairs(joined: DataFrame) -> DataFrame:
     return joined.select(F.least("p.set", "q.set").alias("a"), F.greatest("p.set", "q.set").alias("b")).distinct()
 
 
+def placed(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """The lists whose sets are not yet all in one component, with each set's component."""
+    known = lists.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
+        "component", F.coalesce("component", "set"))
+    split = (known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("key"))
+    return keep(known.join(split, "key"), "placed")
+
+
 def hub_pairs(lists: DataFrame) -> DataFrame:
-    """Every set of a list with the list's hubs, the first sets in a few random orders."""
-    order = [F.min(F.struct(F.xxhash64("set", F.lit(k)), "set", "size", "place", "parts")) for k in range(HUBS)]
+    """Every set of a list with the list's hubs.
+
+    Hubs are the sets with the fewest rare shingles: of a group of near copies those that were
+    edited least, which are similar to most others.
+    """
+    order = [F.min(F.struct("rare", F.xxhash64("set", F.lit(k)), "set", "size", "place", "parts")) for k in range(HUBS)]
     hubs = (lists.groupBy("key").agg(F.array(*order).alias("hubs")).select("key", F.explode("hubs").alias("h"))
             .select("key", "h.set", "h.size", "h.place", "h.parts").distinct())
     return _pairs(lists.alias("p").join(hubs.alias("q"), "key")
                   .where((F.col("p.set") != F.col("q.set")) & _may_link("p", "q")))
 
 
-def remaining_pairs(lists: DataFrame, components: DataFrame) -> DataFrame:
+def remaining_pairs(lists: DataFrame) -> DataFrame:
     """Pairs of different components, with at least one side outside the list's main component."""
-    placed = keep(lists.join(components.withColumnRenamed("node", "set"), "set", "left")
-                  .withColumn("component", F.coalesce("component", "set")), "placed")
-    main = (placed.groupBy("key", "component").count().groupBy("key")
-            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("n"))
-            .where("n > 1"))
-    outside = placed.join(main, "key").where(F.col("component") != F.col("main"))
-    return _pairs(outside.alias("p").join(placed.alias("q"), "key")
+    main = (lists.groupBy("key", "component").count().groupBy("key")
+            .agg(F.max_by("component", F.struct("count", "component")).alias("main")))
+    outside = lists.join(main, "key").where(F.col("component") != F.col("main"))
+    return _pairs(outside.alias("p").join(lists.alias("q"), "key")
                   .where((F.col("p.component") != F.col("q.component")) & _may_link("p", "q")))
 
 
@@ -259,12 +270,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     boundary = light_boundary(length)
 
     shared = context.broadcast((bitmap(firsts.where("first_id is not null"), "first_id"), bitmap(frequent, "shingles")))
-    postings = texts.mapInArrow(_postings(shared, boundary), "key long, set long, size int, place int, parts byte")
+    postings = texts.mapInArrow(_postings(shared, boundary), "key long, set long, size int, rare int, place int, parts byte")
     repeated = postings.withColumn("n", F.expr("count(*) over (partition by key)")).where("n > 1").drop("n")
     lists = keep(repeated, "lists")
 
     links = similar_pairs(texts, firsts, hub_pairs(lists))
-    links = links.union(similar_pairs(texts, firsts, remaining_pairs(lists, connected_components(links))))
+    links = links.union(similar_pairs(texts, firsts, remaining_pairs(placed(lists, connected_components(links)))))
     components = connected_components(links)
 
     member = firsts.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
