@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from waitlens.functions.rounding import round_half_even, round_half_up
 from waitlens.operators import clean as cl
 from waitlens.operators import events as ev
-from waitlens.operators.frames import broadcast_when_small
 from waitlens.operators import patterns as pt
 from waitlens.operators import profile as pf
 from waitlens.sources import config as cfg
@@ -172,52 +171,22 @@ def test_box_stats_whiskers(spark):
 
 
 
-def test_operator_groups_first_rule_wins(spark):
-    parks = spark.createDataFrame(
-        [(1, "Tokyo DisneySea"), (2, "Universal Studios Japan"), (3, "Six Flags Great America"),
-         (4, "Legoland Windsor"), (5, "PortAventura Park"), (6, "Quiet Gardens"),
-         (7, "Epic Universe")], "park_id long, park_name string")
+def test_operator_groups_count_their_parks(spark):
     from waitlens.operators.joins import park_operator_groups
-    got = {r.park_id: (r.operator_group, r.operator_label)
-           for r in park_operator_groups(parks).collect()}
-    assert got[1] == ("disney", "Disney Parks") and got[2][0] == "universal"
-    assert got[3] == ("six_flags", "Six Flags") and got[4][0] == "merlin"
-    assert got[5] == ("europa", "Parques Europeos") and got[6] == ("default", "Theme Parks")
-    assert got[7][0] == "universal"
+    parks = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "park_id long, park_name string")
+    config = spark.createDataFrame([("A", "Acme"), ("B", "Acme")], "name string, operator string")
+    got = {tuple(r) for r in park_operator_groups(parks, config).collect()}
+    assert got == {(1, "A", "Acme", 2), (2, "B", "Acme", 2), (3, "C", "Independent", 1)}
 
 
 def test_tier_sheet_overrides_and_trim(spark):
     from waitlens.operators.joins import attach_tiers, load_tiers
     sheet = spark.createDataFrame(
-        [(" Alpha ", "Monsters, Inc. Ride & Go Seek!", 3.0, 10, 3), ("Alpha", "Comet ", 1.0, 5, 1),
+        [(" Alpha ", "Twister", 3.0, 10, 3), ("Alpha", "Comet ", 1.0, 5, 1),
          ("Alpha", "Comet", 1.0, 5, 2)], SCHEMAS["tier_sheet"])
-    tiers = {(r.park_name, r.ride_name): r.sheet_tier for r in load_tiers(sheet).collect()}
-    assert tiers == {("Alpha", "Monsters, Inc. Ride & Go Seek!"): 2, ("Alpha", "Comet"): 1}
+    fixes = spark.createDataFrame([("Twister", 2)], "ride_name string, tier int")
+    tiers = {(r.park_name, r.ride_name): r.sheet_tier for r in load_tiers(sheet, fixes).collect()}
+    assert tiers == {("Alpha", "Twister"): 2, ("Alpha", "Comet"): 1}
     df = obs_rows(spark, [(5, "OPERATING", "Comet", "Alpha ", dt.datetime(2026, 1, 1, tzinfo=UTC)),
                           (5, "OPERATING", "Other", "Alpha", dt.datetime(2026, 1, 1, tzinfo=UTC))])
     assert attach_tiers(df, load_tiers(sheet), require=True).count() == 1
-
-
-def test_continent_zone_variant_falls_back_to_utc(spark):
-    ts = dt.datetime(2026, 1, 15, 2, 0, tzinfo=UTC)
-    df = obs_rows(spark, [(5, "OPERATING", "A", "P", ts)]).withColumn("continent", F.lit("Oceania"))
-    other = obs_rows(spark, [(5, "OPERATING", "A", "P", ts)]).withColumn("continent", F.lit("Africa"))
-    assert cl.with_continent_local_hour(df).first().local_hour == 13
-    assert cl.with_continent_local_hour(other).first().local_hour == 2
-
-
-def test_broadcast_hint_only_under_the_row_bound(spark):
-    facts = spark.range(100).withColumnRenamed("id", "k")
-    lookup = spark.range(5).withColumnRenamed("id", "k")
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = facts.join(broadcast_when_small(lookup, max_rows=5), "k")
-        large = facts.join(broadcast_when_small(lookup, max_rows=4), "k")
-        small_plan = small._jdf.queryExecution().executedPlan().toString()
-        large_plan = large._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" in small_plan
-        assert "BroadcastHashJoin" not in large_plan
-        assert small.count() == large.count() == 5
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

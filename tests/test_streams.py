@@ -52,6 +52,36 @@ def test_ingest_stream_equals_batch_after_restart(spark, sf001):
     assert_same_rows(rides, rows_of(ingestion.job_rides(spark, sf001).collect()))
 
 
+def test_ingest_stream_leaves_out_stored_facts(spark, tiny):
+    every = ingestion.ingest_live_polls(spark, tiny).select("ride_id", "timestamp", "status", "wait_time").toPandas()
+    place = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in os.listdir(tiny):
+        if name != "wait_times.parquet":
+            os.symlink(os.path.join(tiny, name), os.path.join(place, name))
+    table = pq.read_table(os.path.join(tiny, "wait_times.parquet"))
+    half = every.iloc[::2].assign(measurement_id=range(10**9, 10**9 + len(every.iloc[::2])), weekday="Monday", evento="")
+    half["timestamp"] = half["timestamp"].dt.tz_localize(table.schema.field("timestamp").type.tz)
+    added = pa.Table.from_pandas(half[table.schema.names], schema=table.schema, preserve_index=False)
+    pq.write_table(pa.concat_tables([table, added]), os.path.join(place, "wait_times.parquet"))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ist.run_ingest_stream(spark, place, root, os.path.join(root, "checkpoint"))
+    streamed = rows_of(ist.stream_facts(spark, root).collect())
+    assert 0 < len(streamed) < len(every)
+    assert_same_rows(streamed, rows_of(ingestion.ingest_live_polls(spark, place).collect()))
+
+
+def test_stored_features_follow_changed_input(spark, tiny):
+    from waitlens.plans.training import work_dir
+    place = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("wait_times", "rides", "parks", "holidays"):
+        pq.write_table(pq.read_table(os.path.join(tiny, f"{name}.parquet")), os.path.join(place, f"{name}.parquet"))
+    before = work_dir(spark, f"file://{place}")
+    assert work_dir(spark, f"file://{place}") == before
+    rides = os.path.join(place, "rides.parquet")
+    pq.write_table(pq.read_table(rides).slice(1), rides)
+    assert work_dir(spark, f"file://{place}") != before
+
+
 def test_report_stream_matches_batch_stats(spark, tiny):
     folder, files = land(os.path.join(tiny, "wait_times.parquet"), 3, "timestamp")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.functions.calendar import local_hour
-from waitlens.functions.rules import (CONTINENT_ZONES, DEFAULT_HOURS, NON_RIDE_KEYWORDS,
+from waitlens.functions.rules import (DEFAULT_HOURS, NON_RIDE_KEYWORDS,
                                      TYPICAL_HOURS)
 from waitlens.functions.text import contains_any
 from waitlens.operators.joins import OBSERVATION_COLUMNS, with_zone
@@ -44,19 +44,6 @@ def with_local_hour(obs: DataFrame, config: DataFrame, how: str = "left") -> Dat
             .drop("timezone"))
 
 
-def with_continent_local_hour(obs: DataFrame, col: str = "local_hour") -> DataFrame:
-    """Local hour from one assumed zone per continent (UTC for other continents).
-
-    A quick approximation for data without a park configuration; the
-    park-level zone of :func:`with_local_hour` is the accurate one.
-    """
-    zone = None
-    for continent, tz in CONTINENT_ZONES:
-        cond = F.col("continent") == continent
-        zone = F.when(cond, F.lit(tz)) if zone is None else zone.when(cond, F.lit(tz))
-    return obs.withColumn(col, local_hour("timestamp", zone.otherwise(F.lit("UTC"))))
-
-
 def deduplicate(df: DataFrame, keys: tuple[str, ...] = DEDUP_KEYS) -> DataFrame:
     """Drop exact copies, keeping the smallest measurement id of each group.
 

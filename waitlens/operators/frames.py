@@ -17,21 +17,6 @@ def join_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.select("*", *values)
 
 
-# Largest lookup, in rows, that is shipped whole to every task of a join.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_when_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``lookup`` for broadcast only after counting it under ``max_rows``.
-
-    Above the bound the frame is returned unhinted and Spark plans a shuffle
-    join (split by AQE when a key is skewed).  Counting reads only the lookup
-    table, never the facts it is joined to.
-    """
-    small = lookup.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(lookup) if small else lookup
-
-
 def with_group_total(agg: DataFrame, col: str, alias: str) -> DataFrame:
     """Add the sum of ``col`` over all rows of a small, already grouped frame.
 

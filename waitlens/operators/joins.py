@@ -14,11 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.functions.calendar import utc_date
-from waitlens.functions.rules import (BRAND_RULES, DEFAULT_BRAND, DEFAULT_OPERATOR,
-                                     DEFAULT_OPERATOR_GROUP, OPERATOR_GROUP_LABELS,
-                                     OPERATOR_GROUP_RULES, TIER_OVERRIDES)
-from waitlens.functions.text import contains_any, first_rule, strip_ws
-from waitlens.operators.frames import broadcast_when_small
+from waitlens.functions.rules import BRAND_RULES, DEFAULT_BRAND, DEFAULT_OPERATOR
+from waitlens.functions.text import first_rule, strip_ws
 from waitlens.sources.config import operators, zones
 
 OBSERVATION_COLUMNS = ("measurement_id", "ride_id", "timestamp", "weekday", "status",
@@ -69,7 +66,7 @@ def with_holiday_flag(df: DataFrame, holidays: DataFrame, ts: str = "timestamp")
 
     A left join to de-duplicated keys, so the row count never changes.
     """
-    keys = broadcast_when_small(holiday_keys(holidays))
+    keys = holiday_keys(holidays)
     joined = df.join(keys, (df["country"] == keys["h_country"])
                      & (utc_date(df[ts]) == keys["h_date"]), "left")
     return (joined.withColumn("is_holiday", F.when(F.col("h_date").isNotNull(), 1)
@@ -114,44 +111,24 @@ def park_geo_summary(clean: DataFrame, locations: DataFrame) -> DataFrame:
                     F.greatest(F.lit(5.0), F.col("mean_wait") / 5.0).alias("radius")))
 
 
-def operator_group(col: str = "park_name"):
-    """Report operator group of a park name: the first rule whose fragment it contains."""
-    expr = None
-    for group, words in OPERATOR_GROUP_RULES:
-        cond = contains_any(col, words)
-        expr = F.when(cond, F.lit(group)) if expr is None else expr.when(cond, F.lit(group))
-    return expr.otherwise(F.lit(DEFAULT_OPERATOR_GROUP))
-
-
-def operator_group_label(group_col):
-    """Display label of an operator group."""
-    expr = None
-    for group, label in OPERATOR_GROUP_LABELS:
-        cond = group_col == group
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr
-
-
-def park_operator_groups(parks: DataFrame) -> DataFrame:
-    """Report operator group and its display label for every registered park."""
-    g = parks.select("park_id", "park_name", operator_group().alias("operator_group"))
-    return g.withColumn("operator_label", operator_group_label(F.col("operator_group")))
+def park_operator_groups(parks: DataFrame, config: DataFrame) -> DataFrame:
+    """Configured operator of every registered park, with the number of parks it runs."""
+    named = with_operator(parks.select("park_id", "park_name"), config)
+    sizes = named.groupBy("operator").agg(F.count(F.lit(1)).alias("parks"))
+    return named.join(sizes, "operator").select("park_id", "park_name",
+                                                F.col("operator").alias("operator_group"), "parks")
 
 
 def load_tiers(sheet: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
-    """Tier sheet with trimmed names and manual corrections applied by ride name.
+    """Tier sheet with trimmed names and, if given, manual corrections by ride name.
 
-    ``overrides`` has ``ride_name, tier``; by default the fixed corrections
-    in ``TIER_OVERRIDES`` apply.  Tiers are integers; repeated rows collapse
-    to the smallest tier.
+    ``overrides`` has ``ride_name, tier``.  Tiers are integers; repeated rows
+    collapse to the smallest tier.
     """
     trimmed = sheet.select(strip_ws("park_name").alias("park_name"),
                            strip_ws("ride_name").alias("ride_name"), "tier")
     if overrides is None:
-        fixed = F.col("tier")
-        for ride, tier in reversed(TIER_OVERRIDES):
-            fixed = F.when(F.col("ride_name") == ride, F.lit(tier)).otherwise(fixed)
-        out = trimmed.withColumn("tier", fixed.cast("int"))
+        out = trimmed.withColumn("tier", F.col("tier").cast("int"))
     else:
         fix = overrides.select(F.col("ride_name").alias("_or"), F.col("tier").alias("_ot"))
         out = (trimmed.join(fix, trimmed["ride_name"] == fix["_or"], "left")

@@ -361,12 +361,13 @@ def latest_measurements(spark: SparkSession, location: str, n: int = 800) -> Dat
 # ---------------------------------------------------------------- further views
 
 def park_operator_groups(spark: SparkSession, location: str) -> DataFrame:
-    """Report operator group and display label of every registered park."""
-    return jn.park_operator_groups(Tables(spark, location).parks)
+    """Operator of every registered park with the number of parks it runs."""
+    t = Tables(spark, location)
+    return jn.park_operator_groups(t.parks, t.park_config)
 
 
 def sheet_tier_coverage(spark: SparkSession, location: str) -> DataFrame:
-    """Rows and share of clean observations per tier taken from the corrected tier sheet."""
+    """Rows and share of clean observations per tier taken from the tier sheet."""
     t = Tables(spark, location)
     tiered = jn.attach_tiers(clean_of(t), jn.load_tiers(t.tier_sheet))
     return pf.tier_coverage(tiered.withColumn("tier", F.col("sheet_tier")))

@@ -1,12 +1,5 @@
-SELECT park_id, park_name, grp AS operator_group,
-       CASE grp WHEN 'disney' THEN 'Disney Parks' WHEN 'universal' THEN 'Universal Parks'
-                WHEN 'six_flags' THEN 'Six Flags' WHEN 'merlin' THEN 'Merlin Entertainments'
-                WHEN 'europa' THEN 'Parques Europeos' ELSE 'Theme Parks' END AS operator_label
-FROM (SELECT park_id, park_name,
-             CASE WHEN regexp_matches(lower(park_name), 'disney|epcot|animal kingdom|hollywood studios|magic kingdom|disneyland|tokyo disney|shanghai|hong kong disney') THEN 'disney'
-                  WHEN regexp_matches(lower(park_name), 'universal|epic universe|islands of adventure') THEN 'universal'
-                  WHEN contains(lower(park_name), 'six flags') THEN 'six_flags'
-                  WHEN regexp_matches(lower(park_name), 'alton towers|gardaland|thorpe|chessington|legoland|madame tussauds') THEN 'merlin'
-                  WHEN regexp_matches(lower(park_name), 'europa|efteling|phantasialand|portaventura|parc asterix|liseberg|ferrari|warner madrid|walibi|wallibi|parque warner') THEN 'europa'
-                  ELSE 'default' END AS grp
-      FROM parks)
+SELECT p.park_id, p.park_name, coalesce(k.operator, 'Independent') AS operator_group,
+       count(*) OVER (PARTITION BY coalesce(k.operator, 'Independent')) AS parks
+FROM parks p
+LEFT JOIN (SELECT name, min(operator) AS operator FROM park_config GROUP BY name) k
+  ON p.park_name = k.name

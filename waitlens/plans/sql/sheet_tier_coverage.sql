@@ -2,8 +2,7 @@
 SELECT s.sheet_tier AS tier, count(*) AS rows, 100.0 * count(*) / sum(count(*)) OVER () AS pct
 FROM clean c
 LEFT JOIN (SELECT sp, sr,
-                  -- manual tier corrections by ride name
-                  min(CAST(CASE WHEN sr = 'Monsters, Inc. Ride & Go Seek!' THEN 2 ELSE tier END
+                  min(CAST(tier
                            AS INTEGER)) AS sheet_tier
            FROM (SELECT regexp_replace(park_name, '^\s+|\s+$', '', 'g') AS sp,
                         regexp_replace(ride_name, '^\s+|\s+$', '', 'g') AS sr, tier

@@ -1,8 +1,7 @@
 SELECT r.park_id, r.ride_id, r.ride_name, s.sheet_tier
 FROM rides r JOIN parks p ON r.park_id = p.park_id
 LEFT JOIN (SELECT sp, sr,
-                  -- manual tier corrections by ride name
-                  min(CAST(CASE WHEN sr = 'Monsters, Inc. Ride & Go Seek!' THEN 2 ELSE tier END
+                  min(CAST(tier
                            AS INTEGER)) AS sheet_tier
            FROM (SELECT regexp_replace(park_name, '^\s+|\s+$', '', 'g') AS sp,
                         regexp_replace(ride_name, '^\s+|\s+$', '', 'g') AS sr, tier

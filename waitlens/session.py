@@ -76,3 +76,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return os.path.exists(path)
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of a file, or of the files directly in a folder.
+
+    Asked of Hadoop's file system, so a change is seen in any store that Spark reads.
+    """
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hpath)
+    return sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in found)
