@@ -76,6 +76,28 @@ def test_dedup_keeps_smallest_id(spark):
     assert (rep.removed_by_duplicates, rep.rows_out) == (2, 2)
 
 
+def test_copies_removed_before_or_after_the_joins(spark):
+    ts = dt.datetime(2026, 1, 15, 10, 0, tzinfo=UTC)
+    # Made up for the test: copies, a ride under two parks, repeated dimension rows, NULLs.
+    facts = spark.createDataFrame(
+        [(i, r, ts, "Thu", s, w, None) for i, (r, s, w) in enumerate(
+            [("a", "OPERATING", 5), ("a", "OPERATING", 5), ("a", None, 5), ("a", None, 5),
+             ("b", "OPERATING", 7), ("b", "OPERATING", 301), ("b", "OPERATING", None), ("x", "OPERATING", 1)])],
+        "measurement_id long, ride_id string, timestamp timestamp, weekday string, status string, "
+        "wait_time int, evento string")
+    rides = spark.createDataFrame([("a", 1, "A", 1), ("a", 1, "A", 1), ("a", 2, "A", None), ("b", 3, "B", 2)],
+                                  "ride_id string, park_id long, ride_name string, tier int")
+    parks = spark.createDataFrame([(1, "P", "ES", "Europe"), (2, "Q", "ES", "Europe"), (2, "Q", "ES", "Europe"),
+                                   (3, "P", "ES", "Europe")],
+                                  "park_id long, park_name string, country string, continent string")
+    conf = config_rows(spark, [("P", "Europe/Madrid", None, None), ("Q", "Europe/Madrid", None, None)])
+    after = cl.clean_observations(cl.observations(facts, rides, parks), conf)
+    before = cl.clean_measurements(facts, rides, parks, conf)
+    assert before.schema.names == after.schema.names
+    assert sorted(map(str, before.collect())) == sorted(map(str, after.collect()))
+    assert before.count() == 5
+
+
 # Config of the event tests: on 2024-01-11 both events match and the first wins;
 # the third range ends before it starts.
 EVENTS = [("Lights", "2024-01-05", "2024-01-12"), ("Food Fair", "2024-01-10", "2024-01-16"),

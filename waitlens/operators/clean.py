@@ -9,7 +9,7 @@ from waitlens.functions.calendar import local_hour
 from waitlens.functions.rules import (DEFAULT_HOURS, NON_RIDE_KEYWORDS,
                                      TYPICAL_HOURS)
 from waitlens.functions.text import contains_any
-from waitlens.operators.joins import OBSERVATION_COLUMNS, with_zone
+from waitlens.operators.joins import OBSERVATION_COLUMNS, observations, with_zone
 
 CLEAN_COLUMNS = OBSERVATION_COLUMNS + ("local_hour",)
 # Duplicates are judged on every column but the insertion id.
@@ -61,6 +61,22 @@ def clean_observations(obs: DataFrame, config: DataFrame, high: int = 300) -> Da
     return deduplicate(located.select(*CLEAN_COLUMNS))
 
 
+def clean_measurements(wait_times: DataFrame, rides: DataFrame, parks: DataFrame,
+                       config: DataFrame, high: int = 300) -> DataFrame:
+    """The clean observations of stored tables.
+
+    Gives the rows of :func:`clean_observations`, but removes copies from the
+    facts and from the dimensions before joining them, so that names and
+    countries are not part of the shuffled key.
+    """
+    facts = bound_waits(wait_times, high=high)
+    keys = [c for c in OBSERVATION_COLUMNS if c in facts.columns and c != "measurement_id"]
+    facts = facts.groupBy(*keys).agg(F.min("measurement_id").alias("measurement_id"))
+    joined = observations(facts, rides.select("ride_id", "park_id", "ride_name", "tier").distinct(),
+                          parks.select("park_id", "park_name", "country", "continent").distinct())
+    return with_local_hour(joined, config, how="inner").select(*CLEAN_COLUMNS)
+
+
 def cleaning_report(obs: DataFrame, config: DataFrame, high: int = 300) -> DataFrame:
     """Rows removed by the cap, by a missing local hour and by de-duplication.
 

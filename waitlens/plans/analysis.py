@@ -31,8 +31,8 @@ def obs_of(t: Tables) -> DataFrame:
     return jn.observations(t.wait_times, t.rides, t.parks)
 
 
-def clean_of(t: Tables) -> DataFrame:
-    return cl.clean_observations(obs_of(t), t.park_config)
+def clean_of(t: Tables, high: int = 300) -> DataFrame:
+    return cl.clean_measurements(t.wait_times, t.rides, t.parks, t.park_config, high)
 
 
 def clean_ops_of(t: Tables) -> DataFrame:
@@ -86,8 +86,7 @@ def observations(spark: SparkSession, location: str) -> DataFrame:
 
 def clean_observations(spark: SparkSession, location: str, high: int = 300) -> DataFrame:
     """Capped, located and de-duplicated observations."""
-    t = Tables(spark, location)
-    return cl.clean_observations(obs_of(t), t.park_config, high)
+    return clean_of(Tables(spark, location), high)
 
 
 def cleaning_report(spark: SparkSession, location: str, high: int = 300) -> DataFrame:
