@@ -4,8 +4,7 @@ Dimension tables (parks, rides, configuration, holidays, locations, tier
 sheet) are a few thousand rows at most; they are not hinted, so Catalyst
 broadcasts them when their measured size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and falls back to a shuffle join
-(with AQE skew splitting) beyond it.  The holiday keys are hinted once a
-count shows them under a fixed row bound.
+(with AQE skew splitting) beyond it.
 """
 
 from __future__ import annotations
