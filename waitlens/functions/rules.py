@@ -21,6 +21,7 @@ DEFAULT_HOURS = (9, 22)
 INCIDENT_STATUSES = ("DOWN", "CLOSED")
 
 OPERATING = "OPERATING"
+DOWN = "DOWN"
 
 # Placeholder shown when a park-day has no star ride.
 NO_STAR = "—"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waitlens.functions.calendar import local_hour
+from waitlens.functions.calendar import instant, local_hour
 from waitlens.functions.rules import (DEFAULT_HOURS, NON_RIDE_KEYWORDS,
                                      TYPICAL_HOURS)
 from waitlens.functions.text import contains_any
@@ -21,7 +21,7 @@ def filter_observations(obs: DataFrame, as_of=None, days: int | None = None,
     """Non-NULL waits; optionally only the last ``days`` before ``as_of`` and operating rows."""
     out = obs.where(F.col("wait_time").isNotNull())
     if days is not None:
-        out = out.where(F.col("timestamp") > F.lit(as_of) - F.make_dt_interval(F.lit(days)))
+        out = out.where(F.col("timestamp") > instant(as_of) - F.make_dt_interval(F.lit(days)))
     if operating_only:
         out = out.where(F.col("status") == "OPERATING")
     return out

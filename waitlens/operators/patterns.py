@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waitlens.functions.calendar import WEEKDAYS, utc_date, utc_hour, week_start, weekday_num
 from waitlens.functions.rounding import round_half_even
-from waitlens.functions.rules import INCIDENT_STATUSES
+from waitlens.functions.rules import INCIDENT_STATUSES, OPERATING
 from waitlens.functions.stats import quantile, quantiles
 from waitlens.operators.clean import bound_waits, exclude_non_rides, with_local_hour, within_typical_hours
 
@@ -219,3 +219,20 @@ def peak_by(clean: DataFrame, group: str, dimension: str) -> DataFrame:
     m = clean.groupBy(group, dimension).agg(quantile("wait_time", 0.5).alias("median_wait"))
     return (top_per_group(m, [group], [F.desc("median_wait"), F.asc(dimension)], 1)
             .select(group, dimension, "median_wait"))
+
+
+def park_drilldown(clean: DataFrame) -> DataFrame:
+    """Rows and median wait per park, tier, UTC weekday and local hour while operating.
+
+    ``scale_max``, the 95th percentile of all the park's waits, is the common end of its
+    colour scale.  It comes from the same pass as the medians.
+    """
+    cell = ["park_name", "tier", "weekday_num", "local_hour"]
+    operating = (clean.where((F.col("status") == OPERATING) & F.col("tier").isNotNull())
+                 .withColumn("weekday_num", weekday_num(utc_date("timestamp"))))
+    levels = operating.groupingSets([["park_name"], cell], *cell).agg(
+        F.count(F.lit(1)).alias("rows"), quantiles("wait_time", (0.5, 0.95)).alias("q"),
+        F.grouping_id().alias("level"))
+    whole_park = F.max(F.when(F.col("level") > 0, F.col("q")[1])).over(Window.partitionBy("park_name"))
+    return (levels.withColumn("scale_max", whole_park).where("level = 0")
+            .select(*cell, "rows", F.col("q")[0].alias("median_wait"), "scale_max"))

@@ -10,12 +10,10 @@ equi-join whose keys spread a busy ride over all its days.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waitlens.functions.calendar import utc_date
+from waitlens.functions.calendar import instant, utc_date
 from waitlens.functions.rounding import round_half_up
 from waitlens.functions.rules import NO_STAR, OPERATING
 
@@ -24,17 +22,6 @@ DEFAULT_AS_OF = "2026-05-01 00:00:00"
 TOP_RIDE_TYPE = "array<struct<tier:int,rank:int,ride_name:string,avg_wait:double>>"
 
 
-def instant(value) -> Column:
-    """A UTC instant from a ``datetime``, an ISO string or a Column."""
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, _dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-        value = value.isoformat(sep=" ")
-    return F.to_timestamp(F.lit(str(value)))
-
-
 def minutes(n: int) -> Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(n))
 

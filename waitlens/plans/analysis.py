@@ -16,9 +16,11 @@ from waitlens.functions.rounding import round_half_even
 from waitlens.operators import clean as cl
 from waitlens.operators import events as ev
 from waitlens.operators import joins as jn
+from waitlens.operators import monitoring as mo
 from waitlens.operators import patterns as pt
 from waitlens.operators import profile as pf
 from waitlens.operators import topk as tk
+from waitlens.operators.reports import DEFAULT_AS_OF
 from waitlens.sources import config as cfg
 from waitlens.sources.sinks import write_single_csv
 from waitlens.sources.tables import Tables
@@ -27,6 +29,18 @@ from waitlens.sources.tables import table_row_counts as _table_row_counts
 
 # ---------------------------------------------------------------- shared bases
 
+def scoped(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, days: int | None = None,
+           operating_only: bool = False) -> Tables:
+    """The tables, with measurements of the last ``days`` before ``as_of`` or of operating rides only.
+
+    Every job over clean observations takes these parameters; by default nothing is left out.
+    """
+    t = Tables(spark, location)
+    if days is not None or operating_only:
+        t.wait_times = cl.filter_observations(t.wait_times, as_of, days, operating_only)
+    return t
+
+
 def obs_of(t: Tables) -> DataFrame:
     return jn.observations(t.wait_times, t.rides, t.parks)
 
@@ -84,9 +98,15 @@ def observations(spark: SparkSession, location: str) -> DataFrame:
     return obs_of(Tables(spark, location))
 
 
-def clean_observations(spark: SparkSession, location: str, high: int = 300) -> DataFrame:
+def recent_observations(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, days: int = 90,
+                        operating_only: bool = False) -> DataFrame:
+    """Observations with a wait from the last ``days`` before ``as_of``, not cleaned."""
+    return obs_of(scoped(spark, location, as_of, days, operating_only)).where(F.col("wait_time").isNotNull())
+
+
+def clean_observations(spark: SparkSession, location: str, high: int = 300, **scope) -> DataFrame:
     """Capped, located and de-duplicated observations."""
-    return clean_of(Tables(spark, location), high)
+    return clean_of(scoped(spark, location, **scope), high)
 
 
 def cleaning_report(spark: SparkSession, location: str, high: int = 300) -> DataFrame:
@@ -120,13 +140,13 @@ def unmapped_parks(spark: SparkSession, location: str) -> DataFrame:
     return jn.unmapped_parks(obs_of(t), t.park_config)
 
 
-def park_geo_summary(spark: SparkSession, location: str) -> DataFrame:
-    t = Tables(spark, location)
+def park_geo_summary(spark: SparkSession, location: str, **scope) -> DataFrame:
+    t = scoped(spark, location, **scope)
     return jn.park_geo_summary(clean_of(t), t.park_locations)
 
 
-def untiered_rides(spark: SparkSession, location: str, k: int = 20) -> DataFrame:
-    return tk.untiered_rides(clean_of(Tables(spark, location)), k)
+def untiered_rides(spark: SparkSession, location: str, k: int = 20, **scope) -> DataFrame:
+    return tk.untiered_rides(clean_of(scoped(spark, location, **scope)), k)
 
 
 def tier_worksheet(spark: SparkSession, location: str, min_count: int = 100) -> DataFrame:
@@ -148,55 +168,55 @@ def export_tier_worksheet(spark: SparkSession, location: str, path: str,
 
 # ---------------------------------------------------------------- events
 
-def event_flags(spark: SparkSession, location: str) -> DataFrame:
-    return ev.event_flags(flagged_of(Tables(spark, location)))
+def event_flags(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return ev.event_flags(flagged_of(scoped(spark, location, **scope)))
 
 
-def event_summary(spark: SparkSession, location: str) -> DataFrame:
-    return ev.event_summary(flagged_of(Tables(spark, location)))
+def event_summary(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return ev.event_summary(flagged_of(scoped(spark, location, **scope)))
 
 
-def top_events(spark: SparkSession, location: str, min_count: int = 100, k: int = 15) -> DataFrame:
-    return ev.top_events(flagged_of(Tables(spark, location)), min_count, k)
+def top_events(spark: SparkSession, location: str, min_count: int = 100, k: int = 15, **scope) -> DataFrame:
+    return ev.top_events(flagged_of(scoped(spark, location, **scope)), min_count, k)
 
 
-def event_mean_impact(spark: SparkSession, location: str, min_count: int = 100) -> DataFrame:
-    return ev.event_mean_impact(flagged_of(Tables(spark, location)), min_count)
+def event_mean_impact(spark: SparkSession, location: str, min_count: int = 100, **scope) -> DataFrame:
+    return ev.event_mean_impact(flagged_of(scoped(spark, location, **scope)), min_count)
 
 
-def event_uplift_ranking(spark: SparkSession, location: str, min_days: int = 3) -> DataFrame:
-    return ev.event_uplift_ranking(flagged_of(Tables(spark, location)), min_days)
+def event_uplift_ranking(spark: SparkSession, location: str, min_days: int = 3, **scope) -> DataFrame:
+    return ev.event_uplift_ranking(flagged_of(scoped(spark, location, **scope)), min_days)
 
 
-def event_uplift_by_tier(spark: SparkSession, location: str) -> DataFrame:
-    return ev.event_uplift_by_tier(flagged_of(Tables(spark, location)))
+def event_uplift_by_tier(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return ev.event_uplift_by_tier(flagged_of(scoped(spark, location, **scope)))
 
 
-def event_uplift_by_park(spark: SparkSession, location: str, min_days: int = 3) -> DataFrame:
-    return ev.event_uplift_by_park(flagged_of(Tables(spark, location), True), min_days)
+def event_uplift_by_park(spark: SparkSession, location: str, min_days: int = 3, **scope) -> DataFrame:
+    return ev.event_uplift_by_park(flagged_of(scoped(spark, location, **scope), True), min_days)
 
 
-def event_source_audit(spark: SparkSession, location: str) -> DataFrame:
-    return ev.event_source_audit(flagged_of(Tables(spark, location)))
+def event_source_audit(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return ev.event_source_audit(flagged_of(scoped(spark, location, **scope)))
 
 
-def hourly_curve_by_event(spark: SparkSession, location: str) -> DataFrame:
-    f = flagged_of(Tables(spark, location)).where(F.col("tier").isNotNull())
+def hourly_curve_by_event(spark: SparkSession, location: str, **scope) -> DataFrame:
+    f = flagged_of(scoped(spark, location, **scope)).where(F.col("tier").isNotNull())
     return pt.hourly_curve(f.withColumn("has_event", F.col("has_any")), ["tier", "has_event"])
 
 
 # ---------------------------------------------------------------- profiling
 
-def dataset_summary(spark: SparkSession, location: str) -> DataFrame:
-    return pf.dataset_summary(clean_of(Tables(spark, location)))
+def dataset_summary(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return pf.dataset_summary(clean_of(scoped(spark, location, **scope)))
 
 
 def column_profile(spark: SparkSession, location: str) -> DataFrame:
     return pf.column_profile(Tables(spark, location).wait_times)
 
 
-def describe_waits(spark: SparkSession, location: str) -> DataFrame:
-    return pf.describe_waits(clean_of(Tables(spark, location)))
+def describe_waits(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return pf.describe_waits(clean_of(scoped(spark, location, **scope)))
 
 
 def status_distribution(spark: SparkSession, location: str) -> DataFrame:
@@ -213,28 +233,28 @@ def quality_report(spark: SparkSession, location: str) -> DataFrame:
     return pf.quality_report(obs_of(t), t.park_config)
 
 
-def low_coverage_parks(spark: SparkSession, location: str, min_days: int = 50) -> DataFrame:
-    return pf.low_coverage_parks(clean_of(Tables(spark, location)), min_days)
+def low_coverage_parks(spark: SparkSession, location: str, min_days: int = 50, **scope) -> DataFrame:
+    return pf.low_coverage_parks(clean_of(scoped(spark, location, **scope)), min_days)
 
 
-def parks_per_group(spark: SparkSession, location: str) -> DataFrame:
-    return pf.parks_per_group(clean_ops_of(Tables(spark, location)))
+def parks_per_group(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return pf.parks_per_group(clean_ops_of(scoped(spark, location, **scope)))
 
 
-def tier_coverage(spark: SparkSession, location: str) -> DataFrame:
-    return pf.tier_coverage(clean_of(Tables(spark, location)))
+def tier_coverage(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return pf.tier_coverage(clean_of(scoped(spark, location, **scope)))
 
 
-def wait_histogram(spark: SparkSession, location: str, bins: int = 60) -> DataFrame:
-    return pf.wait_histogram(clean_of(Tables(spark, location)), bins)
+def wait_histogram(spark: SparkSession, location: str, bins: int = 60, **scope) -> DataFrame:
+    return pf.wait_histogram(clean_of(scoped(spark, location, **scope)), bins)
 
 
-def box_stats_by_operator(spark: SparkSession, location: str) -> DataFrame:
-    return pf.box_stats(clean_ops_of(Tables(spark, location)), "operator")
+def box_stats_by_operator(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return pf.box_stats(clean_ops_of(scoped(spark, location, **scope)), "operator")
 
 
-def wait_density_by_operator(spark: SparkSession, location: str, grid: int = 100) -> DataFrame:
-    return pf.wait_density(clean_ops_of(Tables(spark, location)), "operator", grid)
+def wait_density_by_operator(spark: SparkSession, location: str, grid: int = 100, **scope) -> DataFrame:
+    return pf.wait_density(clean_ops_of(scoped(spark, location, **scope)), "operator", grid)
 
 
 def collection_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -242,8 +262,8 @@ def collection_summary(spark: SparkSession, location: str) -> DataFrame:
     return pf.collection_summary(t.wait_times, t.rides, t.parks)
 
 
-def approx_park_wait_quantiles(spark: SparkSession, location: str) -> DataFrame:
-    return pf.approx_park_wait_quantiles(clean_of(Tables(spark, location)))
+def approx_park_wait_quantiles(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return pf.approx_park_wait_quantiles(clean_of(scoped(spark, location, **scope)))
 
 
 def approx_daily_distinct_rides(spark: SparkSession, location: str) -> DataFrame:
@@ -252,59 +272,59 @@ def approx_daily_distinct_rides(spark: SparkSession, location: str) -> DataFrame
 
 # ---------------------------------------------------------------- patterns
 
-def operator_wait_stats(spark: SparkSession, location: str) -> DataFrame:
-    return pt.wait_stats(clean_ops_of(Tables(spark, location)), ["operator"])
+def operator_wait_stats(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return pt.wait_stats(clean_ops_of(scoped(spark, location, **scope)), ["operator"])
 
 
-def tier_wait_stats(spark: SparkSession, location: str) -> DataFrame:
-    c = clean_of(Tables(spark, location)).where(F.col("tier").isNotNull())
+def tier_wait_stats(spark: SparkSession, location: str, **scope) -> DataFrame:
+    c = clean_of(scoped(spark, location, **scope)).where(F.col("tier").isNotNull())
     return pt.wait_stats(c, ["tier"])
 
 
-def weekday_hour_heatmap(spark: SparkSession, location: str) -> DataFrame:
-    return pt.weekday_hour_heatmap(clean_of(Tables(spark, location)))
+def weekday_hour_heatmap(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return pt.weekday_hour_heatmap(clean_of(scoped(spark, location, **scope)))
 
 
-def tier_local_hour_medians(spark: SparkSession, location: str) -> DataFrame:
-    c = pt.with_utc_calendar(clean_of(Tables(spark, location)).where(F.col("tier").isNotNull()))
+def tier_local_hour_medians(spark: SparkSession, location: str, **scope) -> DataFrame:
+    c = pt.with_utc_calendar(clean_of(scoped(spark, location, **scope)).where(F.col("tier").isNotNull()))
     return pt.median_by(c, ["tier", "weekday_num", "local_hour"])
 
 
-def hourly_curve_by_tier(spark: SparkSession, location: str) -> DataFrame:
-    c = clean_of(Tables(spark, location)).where(F.col("tier").isNotNull())
+def hourly_curve_by_tier(spark: SparkSession, location: str, **scope) -> DataFrame:
+    c = clean_of(scoped(spark, location, **scope)).where(F.col("tier").isNotNull())
     return pt.hourly_curve(c, ["tier"])
 
 
-def hourly_curve_by_operator(spark: SparkSession, location: str) -> DataFrame:
-    return pt.hourly_curve(clean_ops_of(Tables(spark, location)), ["operator"])
+def hourly_curve_by_operator(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return pt.hourly_curve(clean_ops_of(scoped(spark, location, **scope)), ["operator"])
 
 
-def weekday_profile_by_operator(spark: SparkSession, location: str) -> DataFrame:
-    return pt.weekday_profile(clean_ops_of(Tables(spark, location)), "operator")
+def weekday_profile_by_operator(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return pt.weekday_profile(clean_ops_of(scoped(spark, location, **scope)), "operator")
 
 
-def weekly_trend_by_continent(spark: SparkSession, location: str) -> DataFrame:
-    return pt.weekly_trend(clean_of(Tables(spark, location)), ["continent"])
+def weekly_trend_by_continent(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return pt.weekly_trend(clean_of(scoped(spark, location, **scope)), ["continent"])
 
 
-def weekly_active_parks(spark: SparkSession, location: str) -> DataFrame:
-    return pt.weekly_active_parks(clean_of(Tables(spark, location)))
+def weekly_active_parks(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return pt.weekly_active_parks(clean_of(scoped(spark, location, **scope)))
 
 
-def operator_volume(spark: SparkSession, location: str) -> DataFrame:
-    return pt.operator_volume(clean_ops_of(Tables(spark, location)))
+def operator_volume(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return pt.operator_volume(clean_ops_of(scoped(spark, location, **scope)))
 
 
-def parks_within_operator(spark: SparkSession, location: str, min_parks: int = 2) -> DataFrame:
-    return pt.parks_within_operator(clean_ops_of(Tables(spark, location)), min_parks)
+def parks_within_operator(spark: SparkSession, location: str, min_parks: int = 2, **scope) -> DataFrame:
+    return pt.parks_within_operator(clean_ops_of(scoped(spark, location, **scope)), min_parks)
 
 
-def weekend_uplift(spark: SparkSession, location: str) -> DataFrame:
-    return pt.weekend_uplift(clean_ops_of(Tables(spark, location)))
+def weekend_uplift(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return pt.weekend_uplift(clean_ops_of(scoped(spark, location, **scope)))
 
 
-def operator_weekend_uplift(spark: SparkSession, location: str) -> DataFrame:
-    return pt.operator_weekend_uplift(pt.weekend_uplift(clean_ops_of(Tables(spark, location))))
+def operator_weekend_uplift(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return pt.operator_weekend_uplift(pt.weekend_uplift(clean_ops_of(scoped(spark, location, **scope))))
 
 
 def ride_downtime(spark: SparkSession, location: str, min_total: int = 500,
@@ -318,8 +338,8 @@ def operational_downtime(spark: SparkSession, location: str, min_total: int = 20
     return pt.operational_downtime(obs_of(t), t.park_config, min_total, max_pct, k)
 
 
-def park_tier_profile(spark: SparkSession, location: str) -> DataFrame:
-    return pt.park_tier_profile(clean_of(Tables(spark, location)))
+def park_tier_profile(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return pt.park_tier_profile(clean_of(scoped(spark, location, **scope)))
 
 
 # ---------------------------------------------------------------- rankings
@@ -333,24 +353,24 @@ def top_headliner_rides(spark: SparkSession, location: str, min_count: int = 200
     return tk.top_rides(obs_of(Tables(spark, location)), min_count, k, tier=1)
 
 
-def top_parks_by_volume(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
-    return tk.top_parks_by_volume(clean_of(Tables(spark, location)), k)
+def top_parks_by_volume(spark: SparkSession, location: str, k: int = 10, **scope) -> DataFrame:
+    return tk.top_parks_by_volume(clean_of(scoped(spark, location, **scope)), k)
 
 
-def country_ranking(spark: SparkSession, location: str, min_count: int = 1000) -> DataFrame:
-    return tk.country_ranking(clean_of(Tables(spark, location)), min_count)
+def country_ranking(spark: SparkSession, location: str, min_count: int = 1000, **scope) -> DataFrame:
+    return tk.country_ranking(clean_of(scoped(spark, location, **scope)), min_count)
 
 
-def top_headliners_per_park(spark: SparkSession, location: str, k: int = 8) -> DataFrame:
-    return tk.top_headliners_per_park(clean_of(Tables(spark, location)), k)
+def top_headliners_per_park(spark: SparkSession, location: str, k: int = 8, **scope) -> DataFrame:
+    return tk.top_headliners_per_park(clean_of(scoped(spark, location, **scope)), k)
 
 
-def peak_times_by_tier(spark: SparkSession, location: str) -> DataFrame:
-    return tk.peak_times_by_tier(clean_of(Tables(spark, location)))
+def peak_times_by_tier(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return tk.peak_times_by_tier(clean_of(scoped(spark, location, **scope)))
 
 
-def peak_park_by_operator(spark: SparkSession, location: str) -> DataFrame:
-    return tk.peak_park_by_operator(clean_ops_of(Tables(spark, location)))
+def peak_park_by_operator(spark: SparkSession, location: str, **scope) -> DataFrame:
+    return tk.peak_park_by_operator(clean_ops_of(scoped(spark, location, **scope)))
 
 
 def latest_measurements(spark: SparkSession, location: str, n: int = 800) -> DataFrame:
@@ -365,28 +385,28 @@ def park_operator_groups(spark: SparkSession, location: str) -> DataFrame:
     return jn.park_operator_groups(t.parks, t.park_config)
 
 
-def sheet_tier_coverage(spark: SparkSession, location: str) -> DataFrame:
+def sheet_tier_coverage(spark: SparkSession, location: str, **scope) -> DataFrame:
     """Rows and share of clean observations per tier taken from the tier sheet."""
-    t = Tables(spark, location)
+    t = scoped(spark, location, **scope)
     tiered = jn.attach_tiers(clean_of(t), jn.load_tiers(t.tier_sheet))
     return pf.tier_coverage(tiered.withColumn("tier", F.col("sheet_tier")))
 
 
-def event_labels(spark: SparkSession, location: str) -> DataFrame:
+def event_labels(spark: SparkSession, location: str, **scope) -> DataFrame:
     """Rows and mean wait per normalised stored event label over clean observations."""
-    labelled = ev.normalize_event_label(clean_of(Tables(spark, location)))
+    labelled = ev.normalize_event_label(clean_of(scoped(spark, location, **scope)))
     return labelled.groupBy("event_label").agg(F.count(F.lit(1)).alias("rows"),
                                                F.avg("wait_time").alias("mean_wait"))
 
 
-def continent_hour_heatmap(spark: SparkSession, location: str) -> DataFrame:
+def continent_hour_heatmap(spark: SparkSession, location: str, **scope) -> DataFrame:
     """Mean wait per continent, UTC weekday and park-local hour (hours as columns)."""
-    return pt.mean_heatmap(clean_of(Tables(spark, location)), "local_hour", "continent")
+    return pt.mean_heatmap(clean_of(scoped(spark, location, **scope)), "local_hour", "continent")
 
 
-def rides_per_park(spark: SparkSession, location: str) -> DataFrame:
+def rides_per_park(spark: SparkSession, location: str, **scope) -> DataFrame:
     """Distinct tiered ride names per park and tier over clean observations."""
-    c = clean_of(Tables(spark, location)).where(F.col("tier").isNotNull())
+    c = clean_of(scoped(spark, location, **scope)).where(F.col("tier").isNotNull())
     return c.groupBy("park_name", "tier").agg(F.count_distinct("ride_name").alias("rides"))
 
 
@@ -409,22 +429,48 @@ def status_by_ride(spark: SparkSession, location: str) -> DataFrame:
                                  ["park_name", "ride_name"])
 
 
-def median_heatmap_by_operator(spark: SparkSession, location: str) -> DataFrame:
+def median_heatmap_by_operator(spark: SparkSession, location: str, **scope) -> DataFrame:
     """Median wait per operator and park-local hour, UTC weekdays as columns 0-6."""
-    return pt.median_heatmap(clean_ops_of(Tables(spark, location)), "operator")
+    return pt.median_heatmap(clean_ops_of(scoped(spark, location, **scope)), "operator")
 
 
 def headliner_hourly_curves(spark: SparkSession, location: str, k: int = 8,
-                            curves: int = 5) -> DataFrame:
+                            curves: int = 5, **scope) -> DataFrame:
     """Hourly median of the first five of each park's top tier-1 rides."""
-    return tk.headliner_curves(clean_of(Tables(spark, location)), k, curves)
+    return tk.headliner_curves(clean_of(scoped(spark, location, **scope)), k, curves)
 
 
-def peak_hour_by_operator(spark: SparkSession, location: str) -> DataFrame:
+def peak_hour_by_operator(spark: SparkSession, location: str, **scope) -> DataFrame:
     """Per operator, the park-local hour with the highest median wait."""
-    return pt.peak_by(clean_ops_of(Tables(spark, location)), "operator", "local_hour")
+    return pt.peak_by(clean_ops_of(scoped(spark, location, **scope)), "operator", "local_hour")
 
 
-def box_stats_by_continent(spark: SparkSession, location: str) -> DataFrame:
+def box_stats_by_continent(spark: SparkSession, location: str, **scope) -> DataFrame:
     """Box-plot figures of clean waits per continent, ordered by median."""
-    return pf.box_stats(clean_of(Tables(spark, location)), "continent")
+    return pf.box_stats(clean_of(scoped(spark, location, **scope)), "continent")
+
+
+# ---------------------------------------------------------------- single parks and rides
+
+def ride_outages(spark: SparkSession, location: str) -> DataFrame:
+    """Every breakdown of every ride with its start, end and length."""
+    t = Tables(spark, location)
+    return mo.ride_outages(t.wait_times, t.rides)
+
+
+def park_drilldown(spark: SparkSession, location: str, park_name: str | None = None, **scope) -> DataFrame:
+    """Median wait per tier, weekday and local hour of one park, or of each park, on one scale."""
+    clean = clean_of(scoped(spark, location, **scope))
+    return pt.park_drilldown(clean if park_name is None else clean.where(F.col("park_name") == park_name))
+
+
+def park_views(spark: SparkSession, location: str, park_name: str, **scope) -> dict[str, DataFrame]:
+    """All views of one park by name; an unknown park raises an error that lists the known ones."""
+    t = scoped(spark, location, **scope)
+    if t.parks.where(F.col("park_name") == park_name).isEmpty():
+        known = [r.park_name for r in t.parks.select("park_name").orderBy("park_name").collect()]
+        raise ValueError(f"no park named {park_name!r}; there are: {', '.join(known)}")
+    clean = clean_of(t).where(F.col("park_name") == park_name)
+    return {"profile": pt.park_tier_profile(clean), "heatmap": pt.park_drilldown(clean),
+            "tier_curves": pt.hourly_curve(clean.where(F.col("tier").isNotNull()), ["park_name", "tier"]),
+            "headliners": tk.top_headliners_per_park(clean, 8), "headliner_curves": tk.headliner_curves(clean, 8, 5)}

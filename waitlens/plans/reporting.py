@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waitlens.operators import monitoring as mo
 from waitlens.operators import reports as rp
 from waitlens.operators.frames import join_one_row
 from waitlens.session import path_exists
@@ -79,6 +80,13 @@ def daily_kpis(spark: SparkSession, location: str) -> DataFrame:
     return rp.daily_kpis(_all_days(t), _facts(t))
 
 
+def collection_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """Per scheduled park-day, the longest stretch of opening hours without a measurement."""
+    t = Tables(spark, location)
+    days = _all_days(t)
+    return mo.collection_gaps(days, rp.park_day_facts(days, t.wait_times, t.rides))
+
+
 def report_captions(spark: SparkSession, location: str, as_of=rp.DEFAULT_AS_OF) -> DataFrame:
     """Captions for every scheduled park-day of a registered park."""
     t = Tables(spark, location)
