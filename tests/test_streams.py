@@ -1,5 +1,6 @@
 """Streams run over landed files equal their batch form, also across a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -52,6 +53,43 @@ def test_ingest_stream_equals_batch_after_restart(spark, sf001):
     assert_same_rows(rides, rows_of(ingestion.job_rides(spark, sf001).collect()))
 
 
+def test_late_polls_replace_facts_by_stored_ones(spark, tiny):
+    """A park-day's landed fact goes when an earlier poll lands late whose facts are stored already."""
+    poll = spark.read.parquet(os.path.join(tiny, "live_polls.parquet"))
+    facts = ingestion.ingest_live_polls(spark, tiny).toPandas()
+    table = pq.read_table(os.path.join(tiny, "live_polls.parquet"))
+    parks = {r.park_id: r.park_name for r in Tables(spark, tiny).parks.collect()}
+    first = facts.sort_values("timestamp").iloc[0]
+    of_first = facts[(facts.park_id == first.park_id) & (facts.timestamp == first.timestamp)]
+    # Made up for the test: the same payload again five minutes later, landed before the original.
+    (source,) = poll.where((poll.park_name == parks[first.park_id]) & (poll.polled_at == first.timestamp)).limit(1).collect()
+    rows = [source.asDict() | {"polled_at": source.polled_at + dt.timedelta(minutes=5)}, source.asDict()]
+    staged, place = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for i, row in enumerate(rows):
+        pq.write_table(pa.Table.from_pylist([row], schema=table.schema), os.path.join(staged, f"part-{i}.parquet"))
+        os.utime(os.path.join(staged, f"part-{i}.parquet"), (1000 + i, 1000 + i))
+    for name in os.listdir(tiny):
+        if name not in ("wait_times.parquet", "live_polls.parquet"):
+            os.symlink(os.path.join(tiny, name), os.path.join(place, name))
+    stored = pq.read_table(os.path.join(tiny, "wait_times.parquet"))
+    known = of_first.assign(measurement_id=range(10**9, 10**9 + len(of_first)))
+    known["timestamp"] = known["timestamp"].dt.tz_localize(stored.schema.field("timestamp").type.tz)
+    pq.write_table(pa.Table.from_pandas(known[stored.schema.names], schema=stored.schema, preserve_index=False),
+                   os.path.join(place, "wait_times.parquet"))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ist.run_ingest_stream(spark, place, root, os.path.join(root, "checkpoint"), source=staged)
+    assert ist.stream_facts(spark, root).count() == 0
+
+
+def test_a_batch_reads_landed_polls_of_its_days_only(spark, tiny):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ist.run_ingest_stream(spark, tiny, root, os.path.join(root, "checkpoint"))
+    polls = Tables(spark, tiny).live_polls
+    near = ist.landed_near(spark, root, polls.orderBy("polled_at").limit(1))
+    assert "PartitionFilters: [utc_date" in near._jdf.queryExecution().toString()
+    assert 0 < near.count() < polls.count()
+
+
 def test_ingest_stream_leaves_out_stored_facts(spark, tiny):
     every = ingestion.ingest_live_polls(spark, tiny).select("ride_id", "timestamp", "status", "wait_time").toPandas()
     place = tempfile.mkdtemp(prefix="run-", dir="/tmp")

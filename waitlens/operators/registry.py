@@ -37,7 +37,7 @@ def first_seen_rides(entities: DataFrame, parks: DataFrame) -> DataFrame:
     Occurrences order by poll time, then position; two payloads landed for the
     same instant fall back to the smaller name, so reruns pick the same one.
     """
-    resolved = (entities.where(F.col("ride_id") != "")
+    resolved = (entities.where(F.col("ride_id") != "").drop("park_id")
                 .join(parks.select("park_id", "park_name"), "park_name"))
     first = resolved.groupBy("park_id", "ride_id").agg(
         F.min(F.struct("polled_at", "position", "ride_name")).alias("_f"))
