@@ -24,3 +24,8 @@ def test_report_job_records_outcomes_and_reruns_cleanly(spark, sf001):
     second = reporting.run_daily_report_job(spark, sf001, warehouse)
     assert second == {"enqueued": 0, "reports": 0}
     assert spark.read.parquet(os.path.join(warehouse, reporting.REPORTS)).count() == reports.count()
+
+
+def test_reports_read_the_facts_once(spark, tiny):
+    plan = reporting.daily_park_reports(spark, tiny)._jdf.queryExecution().toString()
+    assert "wait_times.parquet" not in plan and "park_schedules.parquet" in plan

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from waitlens.functions.calendar import instant, utc_date
 from waitlens.functions.rounding import round_half_up
 from waitlens.functions.rules import NO_STAR, OPERATING
+from waitlens.session import checkpointed
 
 DEFAULT_AS_OF = "2026-05-01 00:00:00"
 
@@ -196,10 +197,11 @@ def daily_reports(days: DataFrame, wait_times: DataFrame, rides: DataFrame,
     """One nested report row per park-day with outcome ``done``, ``skipped`` or ``error``.
 
     ``days`` carries ``park_id, report_date, opening_time, closing_time,
-    park_name``.  The facts are reduced to ride-hours once; every part is an
-    aggregate of that table keyed by the park-day, and the parts are joined.
+    park_name``.  The facts are reduced to ride-hours, which are written to the
+    checkpoint folder when this is called; every part is an aggregate of that
+    table keyed by the park-day, and the parts are joined.
     """
-    rh = ride_hours(park_day_facts(days, wait_times, rides))
+    rh = checkpointed(ride_hours(park_day_facts(days, wait_times, rides)))
     stats = with_sufficiency(park_day_stats(days, rh), min_collections)
     top = top_rides_by_tier(rh)
     stars = star_ride(days, top)

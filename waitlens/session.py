@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a local session starts with.  On a cluster the same keys are set
 # in the cluster configuration instead; shuffle partitions should then be
@@ -65,6 +65,12 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, so that its readers do not recompute it."""
+    shared_dir(df.sparkSession, "")
+    return df.checkpoint()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system its scheme names (local, HDFS, object store).
 
