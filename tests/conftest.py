@@ -32,6 +32,11 @@ def tiny():
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd():
+    return os.path.join(data_root(), "odd")
+
+
 def duck(location: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

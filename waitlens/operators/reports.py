@@ -182,13 +182,24 @@ def due_reports(queue: DataFrame, parks: DataFrame, as_of=DEFAULT_AS_OF,
             .orderBy("closing_time", "id"))
 
 
+def unscheduled_reports(schedules: DataFrame, queue: DataFrame, parks: DataFrame,
+                        as_of=DEFAULT_AS_OF, grace_minutes: int = 30) -> DataFrame:
+    """Pending queue rows past closing plus grace whose park-day has no schedule (any more)."""
+    due = queue.where((F.col("status") == "pending")
+                      & (F.col("closing_time") + minutes(grace_minutes) <= instant(as_of)))
+    scheduled = schedules.select("park_id", F.col("date").alias("report_date"))
+    return (due.join(parks.select("park_id"), "park_id", "left_semi")
+            .join(scheduled, ["park_id", "report_date"], "left_anti"))
+
+
 def due_park_days(schedules: DataFrame, queue: DataFrame, parks: DataFrame,
                   as_of=DEFAULT_AS_OF, grace_minutes: int = 30) -> DataFrame:
     """Park-days past closing plus grace that are new or still pending, of known parks."""
-    q = queue.select("park_id", F.col("report_date").alias("date"), F.col("status").alias("q"))
+    q = (queue.groupBy("park_id", F.col("report_date").alias("date"))
+         .agg(F.bool_or(F.col("status") == "pending").alias("pending")))
     days = (schedules.where(F.col("closing_time") + minutes(grace_minutes) <= instant(as_of))
             .join(q, ["park_id", "date"], "left")
-            .where(F.col("q").isNull() | (F.col("q") == "pending")))
+            .where(F.coalesce("pending", F.lit(True))))
     return park_days(days).join(parks.select("park_id", "park_name"), "park_id")
 
 

@@ -9,6 +9,7 @@ append-only queue log, whose latest row per park-day is the queue state.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from waitlens.operators import monitoring as mo
 from waitlens.operators import reports as rp
 from waitlens.operators.frames import join_one_row
-from waitlens.session import path_exists
+from waitlens.session import path_exists, shared_dir
 from waitlens.sources.schemas import SCHEMAS
 from waitlens.sources.tables import Tables
 
@@ -105,18 +106,21 @@ def daily_park_reports(spark: SparkSession, location: str, as_of=rp.DEFAULT_AS_O
 
 # ---------------------------------------------------------------- the scheduled job
 
+def _newest(queue: DataFrame, *order) -> DataFrame:
+    """One row per park-day: the first in ``order``, then the one with the highest id."""
+    w = Window.partitionBy("park_id", "report_date").orderBy(*order, F.desc("id"))
+    return queue.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def current_queue(spark: SparkSession, location: str, warehouse: str | None) -> DataFrame:
-    """Queue state: the stored queue overlaid with the latest logged row per park-day."""
-    base = Tables(spark, location).report_queue.withColumn("_src", F.lit(0))
+    """Queue state: the stored queue, with the latest logged row for every logged park-day."""
+    base = Tables(spark, location).report_queue
     if warehouse is None or not path_exists(spark, os.path.join(warehouse, QUEUE_LOG)):
-        return base.drop("_src")
-    log = (spark.read.schema(SCHEMAS["report_queue"]).parquet(os.path.join(warehouse, QUEUE_LOG))
-           .withColumn("_src", F.lit(1)))
-    both = base.unionByName(log.select(*base.columns))
-    w = Window.partitionBy("park_id", "report_date").orderBy(
-        F.desc("_src"), F.desc_nulls_last("completed_at"), F.desc("triggered_at"))
-    return (both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .drop("_rn", "_src"))
+        return base
+    log = spark.read.schema(SCHEMAS["report_queue"]).parquet(os.path.join(warehouse, QUEUE_LOG))
+    latest = _newest(log, F.desc_nulls_last("completed_at"))
+    return base.join(log.select("park_id", "report_date"), ["park_id", "report_date"],
+                     "left_anti").unionByName(latest)
 
 
 def run_daily_report_job(spark: SparkSession, location: str, warehouse: str,
@@ -156,4 +160,26 @@ def run_daily_report_job(spark: SparkSession, location: str, warehouse: str,
                             at.alias("completed_at"), F.col("reason").alias("error_msg")))
         outcomes.write.mode("append").parquet(log_path)
     reports.unpersist()
+    lost = rp.unscheduled_reports(t.park_schedules, _newest(queue), t.parks, as_of, grace_minutes)
+    (lost.withColumns({"status": F.lit("skipped"), "completed_at": at,
+                       "error_msg": F.lit("the park-day has no schedule")})
+     .select("id", "park_id", "report_date", "closing_time", "status", "triggered_at", "completed_at", "error_msg")
+     .write.mode("append").parquet(log_path))
     return {"enqueued": enqueued, "reports": written}
+
+
+def queue_after_reports(spark: SparkSession, location: str, as_of=rp.DEFAULT_AS_OF) -> DataFrame:
+    """Run the scheduled job into a new folder and return the queue as it then stands.
+
+    The folder lies in the shared checkpoint location; the given tables stay as they are.
+    """
+    warehouse = shared_dir(spark, f"waitlens-runs/{uuid.uuid4().hex}")
+    written = run_daily_report_job(spark, location, warehouse, as_of)["reports"]
+    queue = _newest(current_queue(spark, location, warehouse)).select(
+        "park_id", "report_date", "closing_time", "status", "error_msg", "completed_at")
+    if not written:
+        return queue.withColumn("has_report", F.lit(False))
+    reports = (spark.read.parquet(os.path.join(warehouse, REPORTS))
+               .select("park_id", "report_date", F.lit(True).alias("reported")))
+    return (queue.join(reports, ["park_id", "report_date"], "left")
+            .withColumn("has_report", F.coalesce("reported", F.lit(False))).drop("reported"))
