@@ -39,6 +39,26 @@ def test_every_line_stays_somewhere_and_clean_documents_are_untouched(spark):
     assert all(got[i] == t for i, t in docs if i >= 1000 and len(pool[0].split()) < 40)
 
 
+def test_a_passage_goes_though_its_lines_also_stand_alone_in_earlier_documents(spark):
+    a, b = (" ".join(f"{c}{k}" for k in range(25)) for c in "ab")
+    docs = [(1, a), (2, f"{a}\n{b}"), (3, f"{a}\n{b}"), (4, f"{b}\nown\n{a}\n{b}")]
+    assert result(spark, docs) == {1: a, 2: f"{a}\n{b}", 3: "", 4: f"{b}\nown"}
+
+
+def test_exactly_the_lines_of_repeated_passages_go(spark):
+    rng = random.Random(5)
+    pool = [" ".join([f"l{i}"] * rng.choice([1, 3, 6, 11])) for i in range(6)]
+    docs = [(i, rng.choices(pool, k=rng.randint(1, 14))) for i in range(150)]
+    expected, seen = {}, set()
+    for i, lines in docs:
+        runs = {(a, b): tuple(lines[a:b]) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)
+                if sum(len(line.split()) for line in lines[a:b]) >= 12}
+        gone = {k for (a, b), run in runs.items() if run in seen for k in range(a, b)}
+        expected[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+        seen.update(runs.values())
+    assert result(spark, [(i, "\n".join(lines)) for i, lines in docs], min_words=12) == expected
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.permutations(range(9)), st.integers(0, 8))
 def test_longest_run(other, drop):

@@ -1,17 +1,19 @@
 """Remove passages that repeat an earlier document, by pairwise alignment of lines.
 
-Every line is hashed.  A line that several documents share points from each of them to
-the first document that has it, so a line in n documents makes n - 1 pairs, never all
-pairs, and frequent lines need no cap.  Each pair is aligned as in patience diff: lines
-that are unique on both sides, in the longest run that keeps both orders.  Blocks of
-adjacent aligned lines are deleted from the later document if they are long enough.
+A passage is a run of adjacent lines with enough words.  For every line, the shortest such
+run that begins there and the one that ends there are hashed; together they cover every
+longer passage.  A run that several documents share points from each of them to the first
+document that has it, so a run in n documents makes n - 1 pairs, never all pairs, and
+frequent lines need no cap.  The shared lines of each pair are aligned as in patience diff,
+in the longest run that keeps both orders, then in passages that moved.  Blocks of adjacent
+aligned lines are deleted from the later document.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -21,33 +23,41 @@ from pyspark.sql import functions as F
 from waitlens.llm.store import keep
 
 MIN_WORDS = 40  # shorter repeats (licence lines, headings, common phrases) belong to their documents
+BATCH_RUNS = 1 << 16
 
 
-def _lines(min_words: int):
-    """Hashed lines with their place among all lines and among those with words.
+def shortest_runs(words: list[int], min_words: int) -> list[tuple[int, int]]:
+    """Start and end of the shortest runs with ``min_words`` that begin or end at each line."""
+    total = list(accumulate(words, initial=0))
+    begin = {(a, bisect_left(total, total[a] + min_words)) for a in range(len(words))}
+    end = {(bisect_right(total, total[b] - min_words) - 1, b) for b in range(1, len(total))}
+    return sorted((a, b) for a, b in begin | end if a >= 0 and b < len(total))
+
+
+def _runs(min_words: int):
+    """Hashed runs with the place of their first line among those with words, and all their lines."""
+    def batch_of(out: tuple[list, ...]) -> pa.RecordBatch:
+        numbers = pa.list_(pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(out, (pa.int64(), pa.int64(), pa.int32(), numbers, numbers))],
+            names=["doc", "hash", "place", "lines", "words"])
 
-    The k-th copy of a short line within a document gets a hash of its own, so that it is
-    unique in its document, as patience diff needs.  A line long enough to be deleted alone
-    has one hash: every copy of it in a later document is a repeat.
-    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh3_64_intdigest
+        from xxhash import xxh3_64_digest, xxh3_64_intdigest
         for batch in batches:
             out: tuple[list, ...] = ([], [], [], [], [])
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                seen: Counter = Counter()
-                place = 0
-                for line, words in enumerate(map(str.split, text.as_py().split("\n"))):
-                    if words:
-                        key = " ".join(words).encode("utf-8", "surrogatepass")
-                        hashed = xxh3_64_intdigest(key, seen[key]) - (1 << 63)
-                        for column, value in zip(out, (doc, hashed, line, place, len(words))):
-                            column.append(value)
-                        seen[key] += len(words) < min_words
-                        place += 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(out, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()))],
-                names=["doc", "hash", "line", "place", "words"])
+                split = [(i, w) for i, w in enumerate(map(str.split, text.as_py().split("\n"))) if w]
+                lines, words = [i for i, _ in split], [len(w) for _, w in split]
+                hashes = b"".join(xxh3_64_digest(" ".join(w).encode("utf-8", "surrogatepass")) for _, w in split)
+                for a, b in shortest_runs(words, min_words):
+                    hashed = xxh3_64_intdigest(hashes[8 * a:8 * b]) - (1 << 63)
+                    for column, value in zip(out, (doc, hashed, a, lines[a:b], words[a:b])):
+                        column.append(value)
+                    if len(out[0]) == BATCH_RUNS:
+                        yield batch_of(out)
+                        out = ([], [], [], [], [])
+            yield batch_of(out)
     return run
 
 
@@ -71,44 +81,48 @@ def longest_run(shared: list[Shared]) -> list[Shared]:
     return run[::-1]
 
 
-def aligned_blocks(shared: list[Shared], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
+def passages(shared: Iterable[Shared]) -> list[list[Shared]]:
+    """The shared lines in blocks that are adjacent in both documents."""
+    blocks: list[list[Shared]] = []
+    last = None
+    for row in sorted(shared, key=lambda r: (r[0] - r[2], r[0])):
+        if last and row[0] == last[0] + 1 and row[2] == last[2] + 1:
+            blocks[-1].append(row)
+        else:
+            blocks.append([row])
+        last = row
+    return blocks
+
+
+def aligned_blocks(shared: Iterable[Shared], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
     """First and last line of each block that stands in both documents.
 
-    Blocks are taken from the longest run first, then from the lines that it leaves out,
-    which are passages that moved.
+    Blocks are taken from the longest run first, then whole from the passages that it leaves
+    out or breaks up, which moved or are repeated.
     """
     shared = sorted(shared)
-    run = longest_run(shared)
-    aligned = set(run)
-    blocks: list[list[Shared]] = []
-    for part in (run, [row for row in shared if row not in aligned]):
-        last = None
-        for row in part:
-            if last and row[0] == last[0] + 1 and row[2] == last[2] + 1:
-                blocks[-1].append(row)
-            else:
-                blocks.append([row])
-            last = row
+    aligned = set(longest_run(shared))
+    blocks = passages(aligned) + [b for b in passages(shared) if not aligned.issuperset(b)]
     return [(b[0][1], b[-1][1]) for b in blocks if sum(r[3] for r in b) >= min_words]
 
 
 def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Per document (``doc``) the blocks of lines (``first``, ``last``) that an earlier one has."""
-    lines = keep(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                 .where("doc_id is not null and text is not null")
-                 .mapInArrow(_lines(min_words), "doc long, hash long, line int, place int, words int"), "lines")
-    first = (lines.groupBy("hash").agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last_doc"))
+    runs = keep(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+                .where("doc_id is not null and text is not null")
+                .mapInArrow(_runs(min_words), "doc long, hash long, place int, lines array<int>, words array<int>"), "runs")
+    first = (runs.groupBy("hash").agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last_doc"))
              .where(F.col("last_doc") > F.col("first.doc"))
              .select("hash", F.col("first.doc").alias("earlier"), F.col("first.place").alias("other")))
-    pairs = (lines.join(first, "hash").where(F.col("doc") > F.col("earlier"))
+    pairs = (runs.join(first, "hash").where(F.col("doc") > F.col("earlier"))
              .groupBy("doc", "earlier")
-             .agg(F.sum("words").alias("words"), F.collect_list(F.struct("place", "line", "other", "words")).alias("shared"))
-             .where(F.col("words") >= min_words))
+             .agg(F.collect_list(F.struct("place", "other", "lines", "words")).alias("shared")))
 
     @F.pandas_udf("array<struct<first:int,last:int>>")
     def align(shared: pd.Series) -> pd.Series:
         return pd.Series([[{"first": a, "last": b} for a, b in aligned_blocks(
-            [(r["place"], r["line"], r["other"], r["words"]) for r in rows], min_words)] for rows in shared],
+            {(r["place"] + k, int(line), r["other"] + k, int(words)) for r in runs
+             for k, (line, words) in enumerate(zip(r["lines"], r["words"]))}, min_words)] for runs in shared],
             dtype="object")
 
     return (pairs.select("doc", F.explode(align("shared")).alias("block"))
