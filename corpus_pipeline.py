@@ -35,12 +35,19 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Of each class of near duplicates keep the document with the smallest id.
+    """Of each class of near duplicates keep one row, that with the smallest id.
 
-    Repeated rows of one id are one document.  Rows without an id cannot be chosen and go.
+    Rows are told apart by a key of their own, so repeated rows of one id leave one, and a
+    row without an id stays unless it is a copy.  Rows without text are copies if they share an id.
     """
-    first = keep(similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct(), "representatives")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    rows = keep(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "numbered-rows")
+    classes = similar_documents(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+    ids = rows.select("key", F.col("row.doc_id").alias("id"))
+    empty = F.col("n_shingles") == 0
+    chosen = (classes.withColumnRenamed("doc_id", "key").join(ids, "key")
+              .groupBy(F.when(~empty | F.col("id").isNull(), F.col("component_id")), F.when(empty, F.col("id")))
+              .agg(F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "key")).alias("first")))
+    return rows.join(keep(chosen.select("first.key"), "representatives"), "key", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -33,3 +33,13 @@ def test_clean_documents_stay_and_copies_go(spark, sf001):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, sf001)
     assert sorted(r.doc_id for r in docs.collect()) == [0, 1, 2, 3, 4, 11]
+
+
+def test_one_row_of_each_class_stays_whatever_its_id(spark, sf001):
+    one, two, three = (" ".join(f"{c}{k}" for k in range(60)) for c in "abc")
+    rows = [(7, one), (7, one), (7, one), (3, one + " more"), (None, two), (None, two), (None, three), (8, three),
+            (None, None), (9, None), (9, None), (10, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_one_of_each(spark, docs, sf001).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        (3, one + " more"), (None, two), (8, three), (None, None), (9, None), (10, "")]))
