@@ -36,6 +36,18 @@ def test_a_host_without_article_elements_gets_its_slot_from_the_template(spark):
     assert got == {i: "\n".join([f"long text {i} " * 19 + f"long text {i}"] * 2) for i in range(6)}
 
 
+@pytest.mark.parametrize("wrapper", ["<div class='page has-sidebar'>%s</div>", "<div id='with-comments'>%s</div>",
+                                     "<form action='/'>%s</form>", "<form><div class='page has-sidebar'>%s</div></form>"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_an_element_around_the_article_is_not_furniture(wrapper, tag):
+    text = "what the article says " * 20 + "at last"
+    page = (f"<nav>Home</nav><{tag}><p>{text}</p><div class='share'>Share</div></{tag}>"
+            "<section id='comments'><article>First!</article></section>")
+    assert article_text(f"<html><body>{wrapper % page}<p>by me</p></body></html>", None).split("\n")[0] == text
+    if tag != "div":
+        assert article_text(f"<html><body>{wrapper % page}<p>by me</p></body></html>", None) == text
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 5), (2, "not a url", "", 5), (2, "not a url", "", 5), (None, "http://a/", "just text", 5),
             (3, "http://a/", "<div " * 300 + "<p>x" * 3000, 5)]

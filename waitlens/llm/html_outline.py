@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
@@ -22,23 +24,31 @@ SKIPPED_WORDS = frozenset(
     "subscribe signup share sharing social comment comments respond replies disqus related recommended widget "
     "pagination pager toolbar".split())
 
+MOST_TEXT = 0.8  # what a wrapper without an article element holds of its page, at least
+
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S)
 _NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _PARTS = re.compile(r"[a-z]+|[^a-z]+")
 
 
-def is_skipped(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is furniture; a header inside an article is that article's own."""
+def furniture_kind(tag: str, attributes: str, in_article: bool) -> str | None:
+    """``always`` for furniture, ``unless wrapper`` for what can also enclose a page's article.
+
+    A header inside an article is that article's own.
+    """
+    if tag == "form":
+        return "unless wrapper"
     if tag in SKIPPED_TAGS or (tag == "header" and not in_article):
-        return True
+        return "always"
+    kind = None
     for name, *values in _NAMED.findall(attributes) if "=" in attributes else ():
         value = re.sub(r"([a-z])([A-Z])", r"\1-\2", "".join(values)).lower()
         if name.lower() == "role":
             if value.strip() in SKIPPED_ROLES:
-                return True
+                return "always"
         elif not SKIPPED_WORDS.isdisjoint(_PARTS.findall(value)) and tag not in ("html", "body", "article", "main"):
-            return True
-    return False
+            kind = "unless wrapper"
+    return kind
 
 
 def label(tag: str, attributes: str) -> str:
@@ -51,22 +61,66 @@ def label(tag: str, attributes: str) -> str:
     return tag
 
 
-def blocks(source: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
-    """Yield ``(path, skipped, text)`` for every text block in page order.
+class Furniture(NamedTuple):
+    """One element that looks like furniture."""
+    number: int
+    depth: int  # elements of the path around it
+    kind: str
+
+
+Block = tuple[tuple[str, ...], tuple[Furniture, ...], str]
+
+
+def in_article(path: tuple[str, ...]) -> bool:
+    return any(label.partition(".")[0] in ("article", "main") for label in path)
+
+
+def blocks(source: str) -> list[tuple[tuple[str, ...], bool, str]]:
+    """``(path, skipped, text)`` for every text block in page order.
 
     ``path`` names the open elements from the outermost, without inline ones; ``skipped``
-    tells whether one of them is furniture.  Character references are decoded and white
-    space is one space.  Paragraphs and list items left open end where HTML ends them.
+    tells whether one of them is furniture.  An element that only looks like furniture by its
+    name, or a form, is none if it encloses the page's article: if no article stands outside
+    furniture, and it holds one longer than all text there, or most of the page's text.
     """
-    stack: list[tuple[str, str, bool]] = []  # tag, label, skipped
+    found = list(_marked_blocks(source))
+    wrappers: set[int] = set()
+    while True:
+        outside, held, articles = 0, Counter(), Counter()
+        for path, furniture, text in found:
+            outer = next((f for f in furniture if f.number not in wrappers), None)
+            if outer is None:
+                if in_article(path):
+                    break
+                outside += len(text)
+            else:
+                held[outer] += len(text)
+                if furniture[-1].kind != "always" and in_article(path[outer.depth:]):
+                    articles[outer] += len(text)
+        else:
+            most = MOST_TEXT * (outside + held.total())
+            around = [f for f, size in held.items() if f.kind != "always" and (articles[f] > outside or size >= most)]
+            if around:
+                wrappers.add(max(around, key=lambda f: (articles[f], held[f])).number)
+                continue
+        return [(path, any(f.number not in wrappers for f in furniture), text) for path, furniture, text in found]
+
+
+def _marked_blocks(source: str) -> Iterator[Block]:
+    """Every text block with its path and the furniture around it, from the outermost.
+
+    Character references are decoded and white space is one space.  Paragraphs and list items
+    left open end where HTML ends them.
+    """
+    stack: list[tuple[str, str, tuple[Furniture, ...]]] = []  # tag, label, furniture
     text: list[str] = []
     at = 0
 
-    def flush() -> Iterator[tuple[tuple[str, ...], bool, str]]:
+    def flush() -> Iterator[Block]:
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if joined:
-            yield tuple(l for t, l, _ in stack if t in BLOCK and t != "p"), bool(stack) and stack[-1][2], joined
+            yield tuple(l for t, l, _ in stack if t in BLOCK and t != "p"), stack[-1][2] if stack else (), joined
 
     while True:
         m = _MARKUP.search(source, at)
@@ -79,7 +133,7 @@ def blocks(source: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
             continue
         tag, attributes = m[2].lower(), m[3] or ""
         if m[1]:
-            if tag in BLOCK or any(t == tag and s != (stack[k - 1][2] if k else False)
+            if tag in BLOCK or any(t == tag and s != (stack[k - 1][2] if k else ())
                                    for k, (t, _, s) in enumerate(stack)):
                 yield from flush()
             for k in range(len(stack) - 1, -1, -1):
@@ -98,8 +152,7 @@ def blocks(source: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
             if tag in BLOCK:
                 yield from flush()
             continue
-        in_article = any(t in ("article", "main") for t, _, _ in stack)
-        skipped = bool(stack) and stack[-1][2]
+        inside = any(t in ("article", "main") for t, _, _ in stack)
         if tag in BLOCK:
             yield from flush()
             peers = ENDED_BY_PEER.get(tag, "").split()
@@ -109,9 +162,11 @@ def blocks(source: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
                     break
                 if stack[k][0] in BLOCK:
                     break
-            skipped = bool(stack) and stack[-1][2]
-        own = skipped or is_skipped(tag, attributes, in_article)
-        if own != skipped and tag not in BLOCK:
-            yield from flush()
+        around = own = stack[-1][2] if stack else ()
+        kind = furniture_kind(tag, attributes, inside)
+        if kind and not (around and around[-1].kind == "always"):
+            own = (*around, Furniture(at, sum(t in BLOCK and t != "p" for t, _, _ in stack), kind))
+            if tag not in BLOCK:
+                yield from flush()
         if tag not in VOID and not attributes.endswith("/"):
             stack.append((tag, label(tag, attributes), own))
