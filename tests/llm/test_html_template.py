@@ -48,6 +48,15 @@ def test_an_element_around_the_article_is_not_furniture(wrapper, tag):
         assert article_text(f"<html><body>{wrapper % page}<p>by me</p></body></html>", None) == text
 
 
+def test_text_that_all_articles_of_a_host_repeat_is_cut(spark):
+    page = "<html><body><article><h1>Title {i}</h1><p>Story {i}</p><div class='x1'><p>Buy our tea</p></div><p>End {i}</p></article>"
+    pages = [(i, f"http://h.example/{i}", page.format(i=i)) for i in range(6)]
+    pages += [(10 + i, f"http://copies.example/{i}", page.format(i=0)) for i in range(6)]
+    got = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == ({i: f"Title {i}\nStory {i}\nEnd {i}" for i in range(6)}
+                   | {10 + i: "Title 0\nStory 0\nBuy our tea\nEnd 0" for i in range(6)})
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 5), (2, "not a url", "", 5), (2, "not a url", "", 5), (None, "http://a/", "just text", 5),
             (3, "http://a/", "<div " * 300 + "<p>x" * 3000, 5)]

@@ -7,6 +7,9 @@ pages are valid; nested in one another they are the template, and its slots are
 innermost ones hold.  The slot with the articles is the deepest one that still holds most
 of the host's text outside furniture (menus, notices, forms, comments and the like).
 
+Text blocks are tokens too.  One that stands in nearly all pages that have the element
+around it belongs to the template, and is cut from every article, whatever its markup.
+
 Vectors are never built: each is represented by sums over pages of hashed (page, count)
 pairs, which Spark combines before it shuffles, so a host with a third of all pages is no
 hot spot.
@@ -15,7 +18,7 @@ hot spot.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -26,36 +29,58 @@ from waitlens.llm.store import keep, whole_text
 
 MIN_SUPPORT = 0.5
 MIN_TEXT = 0.8
+MIN_PAGES = 4  # fewer pages can share a short text by chance
+MIN_REPEATED = 0.8
 _SEPARATOR = " > "
 
 
+def text_token(path: tuple[str, ...], text: str) -> int:
+    """A text block in its place, as a signed number; 0 stands for no text."""
+    from xxhash import xxh3_64_intdigest
+    return xxh3_64_intdigest("\n".join((*path, text)).encode("utf-8", "surrogatepass")) - (1 << 63) or 1
+
+
 def page_tokens(pages: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per page and element path: how many such elements hold text, and how much outside furniture."""
+    """Per page and element path: how many such elements hold text, and how much outside furniture.
+
+    The same per text block outside furniture, which has its number in ``text``.
+    """
     for part in pages:
         out: dict[str, list] = defaultdict(list)
         for host, page, source in zip(part["host"], part["page"], part["html"]):
-            found: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0])
+            found: dict[tuple[tuple[str, ...], int], list[int]] = defaultdict(lambda: [0, 0])
             before: tuple[str, ...] = ()
             for path, skipped, text in blocks(source):
                 same = next((k for k, (a, b) in enumerate(zip(path, before)) if a != b), min(len(path), len(before)))
                 for k in range(1, len(path) + 1):
-                    found[path[:k]][0] += k > same
-                    found[path[:k]][1] += 0 if skipped else len(text)
+                    element = found[path[:k], 0]
+                    element[0] += k > same
+                    element[1] += 0 if skipped else len(text)
+                if not skipped:
+                    block = found[path, text_token(path, text)]
+                    block[0] += 1
+                    block[1] += len(text)
                 before = path
-            for path, (count, size) in found.items():
+            for (path, token), (count, size) in found.items():
                 for name, value in (("host", host), ("page", page), ("path", _SEPARATOR.join(path)),
-                                    ("depth", len(path)), ("count", count), ("chars", size)):
+                                    ("depth", len(path)), ("text", token), ("count", count), ("chars", size)):
                     out[name].append(value)
-        yield pd.DataFrame(out, columns=["host", "page", "path", "depth", "count", "chars"])
+        yield pd.DataFrame(out, columns=["host", "page", "path", "depth", "text", "count", "chars"])
 
 
 def article_slots(pages: DataFrame) -> DataFrame:
-    """The path of the slot that holds the articles, per ``host``."""
-    tokens = pages.mapInPandas(page_tokens, "host string, page long, path string, depth int, count int, chars long")
+    """Per ``host`` the path of the ``slot`` that holds the articles, and the text blocks of its ``template``."""
+    tokens = pages.mapInPandas(
+        page_tokens, "host string, page long, path string, depth int, text long, count int, chars long")
     vector = F.sum(F.pmod(F.xxhash64("page", "count"), F.lit((1 << 31) - 1)))
-    classes = (tokens.groupBy("host", "path", "depth")
-               .agg(vector.alias("vector"), F.count(F.lit(1)).alias("pages"), F.max("count").alias("most"),
-                    F.sum("chars").alias("chars")))
+    found = keep(tokens.groupBy("host", "path", "depth", "text")
+                 .agg(vector.alias("vector"), F.count(F.lit(1)).alias("pages"), F.max("count").alias("most"),
+                      F.sum("chars").alias("chars"))
+                 .where((F.col("text") == 0) | (F.col("pages") >= MIN_PAGES)), "classes")
+    classes = found.where("text = 0")
+    repeated = (found.where("text != 0").join(classes.select("host", "path", F.col("pages").alias("around")), ["host", "path"])
+                .where(F.col("pages") >= MIN_REPEATED * F.col("around"))
+                .groupBy("host").agg(F.collect_list("text").alias("template")))
     host = Window.partitionBy("host")
     same = Window.partitionBy("host", "vector", "pages")
     valid = (classes.withColumn("all_pages", F.max("pages").over(host)).withColumn("all_chars", F.max("chars").over(host))
@@ -63,23 +88,24 @@ def article_slots(pages: DataFrame) -> DataFrame:
              .where((F.col("most") == 1) & (F.col("pages") >= MIN_SUPPORT * F.col("all_pages"))
                     & (F.col("class_chars") >= MIN_TEXT * F.col("all_chars"))
                     & (F.col("chars") >= MIN_TEXT * F.col("all_chars")) & (F.col("chars") > 0)))
-    return valid.groupBy("host").agg(F.max_by("path", F.struct("depth", "chars", "path")).alias("slot"))
+    slots = valid.groupBy("host").agg(F.max_by("path", F.struct("depth", "chars", "path")).alias("slot"))
+    return slots.join(repeated, "host", "full")
 
 
-def article_text(source: str, slot: str | None) -> str:
-    """The text blocks of the page's article, one per line.
+def article_text(source: str, slot: str | None, template: Collection[int] = ()) -> str:
+    """The text blocks of the page's article, one per line, without those of the template.
 
-    An ``article`` or ``main`` element is taken at its word; a page without one gives what
-    fills the host's article slot, or else everything outside furniture.
+    The article is what an ``article`` or ``main`` element holds; in a page without one what
+    fills the host's article slot, or else everything outside furniture.  An article with no
+    text of its own is a copy of the host's other pages and stays whole.
     """
     found = [(path, text) for path, skipped, text in blocks(source) if not skipped]
-    for tag in ("article", "main"):
-        inside = [text for path, text in found if any(p.partition(".")[0] == tag for p in path)]
-        if inside:
-            return "\n".join(inside)
     place = tuple(slot.split(_SEPARATOR)) if slot else ()
-    inside = [text for path, text in found if path[:len(place)] == place]
-    return "\n".join(inside or [text for _, text in found])
+    inside = (next(filter(None, ([(path, text) for path, text in found if any(p.partition(".")[0] == tag for p in path)]
+                                 for tag in ("article", "main"))), None)
+              or [(path, text) for path, text in found if path[:len(place)] == place] or found)
+    own = [text for path, text in inside if text_token(path, text) not in template] if len(template) else []
+    return "\n".join(own or [text for _, text in inside])
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -93,8 +119,9 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     slots = keep(article_slots(sources.select("host", F.xxhash64("page_id", "url").alias("page"), "html")), "slots")
 
     @F.pandas_udf("string")
-    def text(html: pd.Series, slot: pd.Series) -> pd.Series:
-        return pd.Series([article_text(h, s) for h, s in zip(html, slot)], dtype="object")
+    def text(html: pd.Series, slot: pd.Series, template: pd.Series) -> pd.Series:
+        return pd.Series([article_text(h, s, () if t is None else set(t.tolist()))
+                          for h, s, t in zip(html, slot, template)], dtype="object")
 
-    return (sources.join(slots, "host", "left").select("page_id", "url", text("html", "slot").alias("text"))
+    return (sources.join(slots, "host", "left").select("page_id", "url", text("html", "slot", "template").alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
