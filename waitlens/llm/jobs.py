@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from waitlens.llm.decontaminate import contamination, phrase_matches
+from waitlens.llm.dense_packing import pack_without_padding
 from waitlens.llm.exact_dedup import exact_duplicates
 from waitlens.llm.html_template import extract_articles
 from waitlens.llm.line_dedup import without_repeats
@@ -68,3 +69,8 @@ def deduplicated_lines(spark: SparkSession, location: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Classes of documents that share most of their word shingles."""
     return similar_documents(read_text_table(spark, location, "documents"))
+
+
+def dense_sequences(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's token pieces with their places in sequences that need no padding."""
+    return pack_without_padding(read_text_table(spark, location, "documents"), tokenizer_file("byte_bpe_50k.json"))
