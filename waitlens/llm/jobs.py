@@ -14,6 +14,7 @@ from waitlens.llm.line_dedup import without_repeats
 from waitlens.llm.packing import pack_documents
 from waitlens.llm.resampling import importance_sample
 from waitlens.llm.set_join import similar_documents
+from waitlens.llm.spelling import spelling_variants
 from waitlens.llm.store import read_text_table
 from waitlens.llm.token_counts import count_tokens
 from waitlens.llm.toxicity import toxicity_scores as score_toxicity
@@ -74,3 +75,8 @@ def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
 def dense_sequences(spark: SparkSession, location: str) -> DataFrame:
     """Every document's token pieces with their places in sequences that need no padding."""
     return pack_without_padding(read_text_table(spark, location, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def misspelt_words(spark: SparkSession, location: str) -> DataFrame:
+    """Frequent words with the far more frequent word that each is a variant of."""
+    return spelling_variants(read_text_table(spark, location, "documents"))
