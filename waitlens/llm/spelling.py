@@ -91,24 +91,26 @@ def next_states(states: DataFrame, depth: int) -> DataFrame:
                   F.max(F.char_length("word") == depth + 1).alias("ends"),
                   F.array_join(F.collect_set(F.substring("word", depth + 2, 1)), "").alias("following")))
     letter, wanted = F.col("letter"), F.substring(word, at + 1, F.lit(1))
-    fresh = ~F.col("edited")
-    late = fresh & (at >= F.floor((F.char_length("word") + F.col("side")) / 2))
-
-    def move(condition, read: int, edited) -> F.Column:
-        return F.when(condition, F.struct((at + read).alias("at"), edited.alias("edited")))
-
-    moves = F.array_compact(F.array(
-        move(letter == wanted, 1, F.col("edited")),
-        move(late & (wanted != "") & (letter > wanted), 1, F.lit(True)),
-        move(late & (letter != wanted), 0, F.lit(True))))
+    late = ~F.col("edited") & (at >= F.floor((F.char_length("word") + F.col("side")) / 2))
+
+    def move(condition, read: int) -> F.Column:
+        """An edited state goes on only where the edges below have its next letter."""
+        goes_on = F.contains("following", F.substring(word, at + read + 1, F.lit(1)))
+        return F.when(condition & goes_on, F.struct((at + read).alias("at"), F.lit(True).alias("edited")))
+
+    moves = F.array(
+        F.when((letter == wanted) & ~F.col("edited") & (F.col("words") > 1),
+               F.struct((at + 1).alias("at"), F.lit(False).alias("edited"))),
+        move((F.col("edited") & (letter == wanted)) | (late & (wanted != "") & (letter > wanted)), 1),
+        move(late & (letter != wanted), 0))
     rest = F.substring(word, F.col("to.at") + 1, F.char_length("word"))
-    near = (F.when(F.col("to.edited") & (F.col("words") == 1) & (F.col("only") == F.concat("child", rest)), F.col("only"))
-            .when(F.col("to.edited") & (F.col("words") > 1) & F.col("ends") & (rest == ""), F.col("child")))
-    open_end = (F.col("words") > 1) & (~F.col("to.edited") | (
-        (rest != "") & F.contains("following", F.substring(rest, 1, 1))))
-    return (states.join(edges, ["side", "node"])
+    alone = F.col("words") == 1
+    near = F.when(F.col("to.edited"), F.when(alone & (F.col("only") == F.concat("child", rest)), F.col("only"))
+                  .when(~alone & F.col("ends") & (rest == ""), F.col("child")))
+    open_end = ~alone & (~F.col("to.edited") | (rest != ""))
+    return (states.join(edges, ["side", "node"]).where((letter == wanted) | late)
             .select("side", "word", F.concat("node", "letter").alias("child"), "words", "only", "ends", "following",
-                    F.explode(moves).alias("to"))
+                    F.explode(moves).alias("to")).where("to is not null")
             .select("side", "word", F.col("child").alias("node"), "to.at", "to.edited", near.alias("near"), open_end.alias("open"))
             .where("near is not null or open"))
 
