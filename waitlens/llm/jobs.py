@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waitlens.llm.collocations import collocations
 from waitlens.llm.decontaminate import contamination, phrase_matches
 from waitlens.llm.dense_packing import pack_without_padding
 from waitlens.llm.exact_dedup import exact_duplicates
@@ -80,3 +81,8 @@ def dense_sequences(spark: SparkSession, location: str) -> DataFrame:
 def misspelt_words(spark: SparkSession, location: str) -> DataFrame:
     """Frequent words with the far more frequent word that each is a variant of."""
     return spelling_variants(read_text_table(spark, location, "documents"))
+
+
+def common_phrases(spark: SparkSession, location: str) -> DataFrame:
+    """For every language the phrases whose words belong together most."""
+    return collocations(read_text_table(spark, location, "documents"))
