@@ -6,8 +6,10 @@ memory of one task is extended by one word, until all of them fit, and the begin
 dealt over groups of bounded size.  Each group is one subtree of the suffix tree, built on
 its own by sorting; a phrase occurs as often as its node has leaves.
 
-Words that are too rare for any phrase are left out before suffixes are moved, and equal
-suffixes are counted where they are read, so a frequent phrase is no hot spot.
+A phrase is no more frequent than any pair of adjacent words in it.  Pairs are therefore
+counted first, in a table of bounded size in which several may share a place, and suffixes
+end before the first pair that is too rare.  Equal suffixes are counted where they are read,
+so a frequent phrase is no hot spot.
 """
 
 from __future__ import annotations
@@ -73,13 +75,8 @@ def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 class NumberFilter:
     """A set of numbers in a bitmap of bounded size, which may hold more than was put in."""
 
-    def __init__(self, numbers: DataFrame, column: str, count: int):
-        self.bits = min(_MAX_FILTER_BITS, 1 << max(12, (16 * count).bit_length()))
-        key = F.pmod(F.col(column), F.lit(self.bits))
-        one = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
-        rows = numbers.groupBy(F.shiftright(key, 6).alias("at")).agg(F.bit_or(one).alias("word")).toArrow()
-        self.words = np.zeros(self.bits // 64, dtype=np.int64)
-        self.words[rows["at"].to_numpy()] = rows["word"].to_numpy()
+    def __init__(self, words: np.ndarray):
+        self.words, self.bits = words, 64 * len(words)
 
     def holds(self, numbers: np.ndarray) -> np.ndarray:
         at = numbers % np.uint64(self.bits)
@@ -87,26 +84,88 @@ class NumberFilter:
         return (word >> (at % np.uint64(64))) & np.uint64(1) == 1
 
 
+def number_filter(rows: DataFrame, column: str, count: int) -> NumberFilter:
+    """A filter for the ``count`` numbers of a column."""
+    bits = min(_MAX_FILTER_BITS, 1 << max(12, (16 * count).bit_length()))
+    key = F.pmod(F.col(column), F.lit(bits))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
+    found = rows.groupBy(F.shiftright(key, 6).alias("at")).agg(F.bit_or(one).alias("word")).toArrow()
+    words = np.zeros(bits // 64, dtype=np.int64)
+    words[found["at"].to_numpy()] = found["word"].to_numpy()
+    return NumberFilter(words)
+
+
 def extend(node: np.ndarray | int, words: np.ndarray) -> np.ndarray:
     """Numbers of the tree nodes one word below ``node``; the root is 0."""
     return mix(np.uint64(node) * np.uint64(3) + words + np.uint64(1))
 
 
-def suffixes(texts: list[bytes], langs: list[str], frequent: NumberFilter) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct suffixes of two to five frequent words, filled up with 0, and how often each occurs."""
+def word_pairs(texts: list[bytes], langs: list[str], frequent: NumberFilter) -> tuple[np.ndarray, ...]:
+    """All words of the texts, the places where a pair of frequent words begins, and the pairs' nodes."""
     words, pieces = numbered_words(texts, langs)
-    words = np.where(frequent.holds(words), words, np.uint64(0))
-    table = np.zeros((len(words), MAX_WORDS), dtype=np.uint64)
-    table[:, 0] = words
-    for k in range(1, min(MAX_WORDS, len(words))):
-        inside = (pieces[k:] == pieces[:-k]) & (table[:-k, k - 1] != 0)
-        table[:-k, k] = np.where(inside, words[k:], np.uint64(0))
-    table = table[(table[:, 0] != 0) & (table[:, 1] != 0)]
-    node: np.ndarray | int = 0
-    for k in range(MAX_WORDS):
+    known = frequent.holds(words)
+    first = np.flatnonzero(known[:-1] & known[1:] & (pieces[:-1] == pieces[1:]))
+    return words, first, extend(extend(0, words[first]), words[first + 1])
+
+
+def _counted_pairs(shared: Broadcast, places: int):
+    """Pairs by their place in a table, in blocks of the table."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = batch.column("lang").to_pylist()
+            for first, texts in text_slices(batch):
+                _, _, node = word_pairs(texts, langs[first:first + len(texts)], shared.value)
+                at, counts = np.unique(node % np.uint64(places), return_counts=True)
+                block = (at >> np.uint64(16)).astype(np.int64)
+                cuts = np.flatnonzero(np.diff(block, prepend=-1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(block[cuts]), *(pa.array([x.tobytes() for x in np.split(column, cuts)[1:]], pa.binary())
+                                              for column in (at.astype("<u2"), counts.astype("<u4")))],
+                    names=["block", "places", "counts"])
+    return run
+
+
+def _frequent_places(min_count: int):
+    def run(parts: pa.Table) -> pa.Table:
+        total = np.zeros(1 << 16, dtype=np.int64)
+        for places, counts in zip(parts.column("places").to_pylist(), parts.column("counts").to_pylist()):
+            total[np.frombuffer(places, "<u2")] += np.frombuffer(counts, "<u4")
+        enough = total >= min_count
+        return pa.table({"block": parts.column("block")[:1], "n": [int(total[enough].sum())],
+                         "bits": [np.packbits(enough, bitorder="little").tobytes()]})
+    return run
+
+
+def frequent_pairs(texts: DataFrame, frequent: Broadcast, total: int, min_count: int) -> tuple[NumberFilter, int]:
+    """A filter that holds the nodes of all pairs with ``min_count`` occurrences, and how many suffixes it leaves.
+
+    The table has a place for every word of the corpus, up to its bound.
+    """
+    bits = min(_MAX_FILTER_BITS, 1 << max(16, total.bit_length()))
+    blocks = (texts.mapInArrow(_counted_pairs(frequent, bits), "block long, places binary, counts binary")
+              .groupBy("block").applyInArrow(_frequent_places(min_count), "block long, n long, bits binary").toArrow())
+    words = np.zeros((bits >> 16, 1 << 10), dtype=np.int64)
+    for block, held in zip(blocks["block"].to_pylist(), blocks["bits"].to_pylist()):
+        words[block] = np.frombuffer(held, np.int64)
+    return NumberFilter(words.ravel()), sum(blocks["n"].to_pylist())
+
+
+def suffixes(texts: list[bytes], langs: list[str], filters: tuple[NumberFilter, NumberFilter]
+             ) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct suffixes of two to five words in frequent pairs, filled up with 0, and how often each occurs."""
+    words, first, node = word_pairs(texts, langs, filters[0])
+    first = first[filters[1].holds(node)]
+    paired = np.zeros(len(words) + MAX_WORDS, dtype=bool)
+    paired[first] = True
+    table = np.zeros((len(first), MAX_WORDS), dtype=np.uint64)
+    table[:, 0] = words[first]
+    inside, node = np.ones(len(first), dtype=bool), extend(0, table[:, 0])
+    for k in range(1, MAX_WORDS):
+        inside &= paired[first + k - 1]
+        table[inside, k] = words[first[inside] + k]
         node = extend(node, table[:, k])
-    _, first, counts = np.unique(node, return_index=True, return_counts=True)
-    return table[first], counts
+    _, at, counts = np.unique(node, return_index=True, return_counts=True)
+    return table[at], counts
 
 
 def beginnings(table: np.ndarray, large: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -125,11 +184,11 @@ def beginnings(table: np.ndarray, large: list[np.ndarray]) -> tuple[np.ndarray,
     return length, node
 
 
-def _slices(batches: Iterator[pa.RecordBatch], frequent: NumberFilter) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _slices(batches: Iterator[pa.RecordBatch], filters: tuple[NumberFilter, NumberFilter]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
         langs = batch.column("lang").to_pylist()
         for first, texts in text_slices(batch):
-            table, counts = suffixes(texts, langs[first:first + len(texts)], frequent)
+            table, counts = suffixes(texts, langs[first:first + len(texts)], filters)
             if len(table):
                 yield table, counts
 
@@ -145,9 +204,9 @@ def _phrases(table: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
 def _extensions(shared: Broadcast):
     """Occurrences of the beginnings one word longer than the longest large ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, large = shared.value
+        filters, large = shared.value
         size = len(large) + 1
-        for table, counts in _slices(batches, frequent):
+        for table, counts in _slices(batches, filters):
             length, node = beginnings(table, large)
             table, counts, node = (x[length == size] for x in (table, counts, node))
             _, first, same = np.unique(node, return_index=True, return_inverse=True)
@@ -159,8 +218,8 @@ def _extensions(shared: Broadcast):
 def _dealt_suffixes(shared: Broadcast, groups: int):
     """The suffixes of each group in one row a slice of texts, as places in a list of their words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, large = shared.value
-        for table, counts in _slices(batches, frequent):
+        filters, large = shared.value
+        for table, counts in _slices(batches, filters):
             length, node = beginnings(table, large)
             group = np.where(length > 0, length * groups + (node % np.uint64(groups)).astype(np.int64), -1)
             order = np.argsort(group, kind="stable")
@@ -216,7 +275,9 @@ def phrase_counts(docs: DataFrame, words: DataFrame, min_count: int = MIN_COUNT,
     texts = docs.select(_lang().alias("lang"), whole_text().alias("text"))
     context = docs.sparkSession.sparkContext
     count, total = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    frequent = NumberFilter(words, "number", count)
+    frequent = number_filter(words, "number", count)
+    pairs, left = frequent_pairs(texts, context.broadcast(frequent), total, min_count)
+    filters = frequent, pairs
     # No more than a few million beginnings can exceed the second bound, so their list stays small.
     limit = max(group_suffixes // 2, total >> 22, min_count)
     found = [words.select(F.array("number").alias("words"), "n")]
@@ -229,10 +290,10 @@ def phrase_counts(docs: DataFrame, words: DataFrame, min_count: int = MIN_COUNT,
         for k in range(len(large) + 1):
             node = extend(node, table[:, k])
         large.append(np.sort(node))
-        longer = texts.mapInArrow(_extensions(context.broadcast((frequent, large))), "words array<long>, n long")
+        longer = texts.mapInArrow(_extensions(context.broadcast((filters, large))), "words array<long>, n long")
         found.append(keep(longer.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") > limit), "beginnings"))
-    groups = 1 + total // group_suffixes
-    dealt = texts.mapInArrow(_dealt_suffixes(context.broadcast((frequent, large)), groups),
+    groups = 1 + left // group_suffixes
+    dealt = texts.mapInArrow(_dealt_suffixes(context.broadcast((filters, large)), groups),
                              "group long, words binary, places binary, counts binary")
     trees = dealt.groupBy("group").applyInArrow(_subtree(groups, min_count), "words array<long>, n long")
     for phrases in found:
