@@ -8,7 +8,8 @@ import pytest
 
 from waitlens.llm import set_join
 from waitlens.llm.components import connected_components
-from waitlens.llm.set_join import bitmap, in_bitmap, light_boundary, similar_documents
+from waitlens.llm.filters import counted, frequent_numbers, number_filter, COUNTED
+from waitlens.llm.set_join import hub_pairs, light_boundary, similar_documents
 
 
 def shingles(text):
@@ -67,11 +68,29 @@ def test_boundary_grows_with_the_cost_of_scanning():
     assert light_boundary(1.0) < light_boundary(5.0) < light_boundary(20.0)
 
 
-def test_bitmap_has_no_false_negatives(spark):
+def test_filters_hold_all_they_should(spark):
     keys = [0, 1, -1, 63, 64, 2**62 + 5, -2**63, 123456789]
-    bits = bitmap(spark.createDataFrame([(k,) for k in keys], "k long"), "k")
-    assert in_bitmap(bits, np.array(keys).view(np.uint64)).all()
-    assert not in_bitmap(bits, np.array([2, 65, 7777], dtype=np.uint64)).any()
+    found = number_filter(spark.createDataFrame([(k,) for k in keys], "k long"), "k")
+    assert found.holds(np.array(keys).view(np.uint64)).all()
+    assert not found.holds(np.array([2, 65, 7777], dtype=np.uint64)).any()
+
+    numbers = np.array([5, 5, 5, 1 << 17, (1 << 17) + 1, 1 << 17, 2**63 + 9], dtype=np.uint64)
+    parts = spark.createDataFrame([tuple(r.values()) for half in (numbers[:4], numbers[4:])
+                                   for r in counted(half, 1 << 18).to_pylist()], COUNTED)
+    twice = frequent_numbers(parts, 1 << 18, 2)
+    assert twice.filter.holds(numbers).tolist() == [True, True, True, True, False, True, False] and twice.held == 5
+
+
+def test_a_passage_spread_thinly_gives_few_candidates(spark, monkeypatch):
+    """Unlike documents that share one passage, each in a batch of its own."""
+    rng = random.Random(4)
+    passage = " ".join(f"shared{i}" for i in range(40))
+    docs = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) + " " + passage) for i in range(300)]
+    candidates = []
+    monkeypatch.setattr(set_join, "hub_pairs", lambda lists: candidates.append(hub_pairs(lists)) or candidates[-1])
+    found = similar_documents(spark.createDataFrame(docs, "doc_id long, text string").repartition(300))
+    assert found.select("component_id").distinct().count() == 300
+    assert candidates[0].count() < 300
 
 
 def test_components_of_a_long_chain_and_a_star(spark):

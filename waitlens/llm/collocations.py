@@ -23,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waitlens.llm.filters import COUNTED, NumberFilter, counted, frequent_numbers, number_filter, table_places
 from waitlens.llm.store import keep, whole_text
 from waitlens.llm.words import classes, mix, text_slices, word_hashes
 
@@ -32,7 +33,6 @@ TOP = 2000
 GROUP_SUFFIXES = 1 << 20
 ENDS = b".,;:!?\n\v\f\r"  # no phrase reaches over these
 NO_LANGUAGE = "und"
-_MAX_FILTER_BITS = 1 << 27  # 16 MB
 _WORDS = classes(b" \t" + ENDS)
 _ENDS = classes(ENDS)
 
@@ -72,29 +72,6 @@ def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     names=["lang", "word", "number", "n"])
 
 
-class NumberFilter:
-    """A set of numbers in a bitmap of bounded size, which may hold more than was put in."""
-
-    def __init__(self, words: np.ndarray):
-        self.words, self.bits = words, 64 * len(words)
-
-    def holds(self, numbers: np.ndarray) -> np.ndarray:
-        at = numbers % np.uint64(self.bits)
-        word = self.words.view(np.uint64)[(at >> np.uint64(6)).astype(np.int64)]
-        return (word >> (at % np.uint64(64))) & np.uint64(1) == 1
-
-
-def number_filter(rows: DataFrame, column: str, count: int) -> NumberFilter:
-    """A filter for the ``count`` numbers of a column."""
-    bits = min(_MAX_FILTER_BITS, 1 << max(12, (16 * count).bit_length()))
-    key = F.pmod(F.col(column), F.lit(bits))
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
-    found = rows.groupBy(F.shiftright(key, 6).alias("at")).agg(F.bit_or(one).alias("word")).toArrow()
-    words = np.zeros(bits // 64, dtype=np.int64)
-    words[found["at"].to_numpy()] = found["word"].to_numpy()
-    return NumberFilter(words)
-
-
 def extend(node: np.ndarray | int, words: np.ndarray) -> np.ndarray:
     """Numbers of the tree nodes one word below ``node``; the root is 0."""
     return mix(np.uint64(node) * np.uint64(3) + words + np.uint64(1))
@@ -108,48 +85,15 @@ def word_pairs(texts: list[bytes], langs: list[str], frequent: NumberFilter) ->
     return words, first, extend(extend(0, words[first]), words[first + 1])
 
 
-def _counted_pairs(shared: Broadcast, places: int):
-    """Pairs by their place in a table, in blocks of the table."""
+def _counted_pairs(frequent: Broadcast, places: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column("lang").to_pylist()
             for first, texts in text_slices(batch):
-                _, _, node = word_pairs(texts, langs[first:first + len(texts)], shared.value)
-                at, counts = np.unique(node % np.uint64(places), return_counts=True)
-                block = (at >> np.uint64(16)).astype(np.int64)
-                cuts = np.flatnonzero(np.diff(block, prepend=-1))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(block[cuts]), *(pa.array([x.tobytes() for x in np.split(column, cuts)[1:]], pa.binary())
-                                              for column in (at.astype("<u2"), counts.astype("<u4")))],
-                    names=["block", "places", "counts"])
+                yield counted(word_pairs(texts, langs[first:first + len(texts)], frequent.value)[2], places)
     return run
 
 
-def _frequent_places(min_count: int):
-    def run(parts: pa.Table) -> pa.Table:
-        total = np.zeros(1 << 16, dtype=np.int64)
-        for places, counts in zip(parts.column("places").to_pylist(), parts.column("counts").to_pylist()):
-            total[np.frombuffer(places, "<u2")] += np.frombuffer(counts, "<u4")
-        enough = total >= min_count
-        return pa.table({"block": parts.column("block")[:1], "n": [int(total[enough].sum())],
-                         "bits": [np.packbits(enough, bitorder="little").tobytes()]})
-    return run
-
-
-def frequent_pairs(texts: DataFrame, frequent: Broadcast, total: int, min_count: int) -> tuple[NumberFilter, int]:
-    """A filter that holds the nodes of all pairs with ``min_count`` occurrences, and how many suffixes it leaves.
-
-    The table has a place for every word of the corpus, up to its bound.
-    """
-    bits = min(_MAX_FILTER_BITS, 1 << max(16, total.bit_length()))
-    blocks = (texts.mapInArrow(_counted_pairs(frequent, bits), "block long, places binary, counts binary")
-              .groupBy("block").applyInArrow(_frequent_places(min_count), "block long, n long, bits binary").toArrow())
-    words = np.zeros((bits >> 16, 1 << 10), dtype=np.int64)
-    for block, held in zip(blocks["block"].to_pylist(), blocks["bits"].to_pylist()):
-        words[block] = np.frombuffer(held, np.int64)
-    return NumberFilter(words.ravel()), sum(blocks["n"].to_pylist())
-
-
 def suffixes(texts: list[bytes], langs: list[str], filters: tuple[NumberFilter, NumberFilter]
              ) -> tuple[np.ndarray, np.ndarray]:
     """Distinct suffixes of two to five words in frequent pairs, filled up with 0, and how often each occurs."""
@@ -274,10 +218,10 @@ def phrase_counts(docs: DataFrame, words: DataFrame, min_count: int = MIN_COUNT,
     """
     texts = docs.select(_lang().alias("lang"), whole_text().alias("text"))
     context = docs.sparkSession.sparkContext
-    count, total = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    frequent = number_filter(words, "number", count)
-    pairs, left = frequent_pairs(texts, context.broadcast(frequent), total, min_count)
-    filters = frequent, pairs
+    total = words.agg(F.sum("n")).first()[0] or 0
+    frequent, places = number_filter(words, "number"), table_places(total)
+    pairs = frequent_numbers(texts.mapInArrow(_counted_pairs(context.broadcast(frequent), places), COUNTED), places, min_count)
+    filters = frequent, pairs.filter
     # No more than a few million beginnings can exceed the second bound, so their list stays small.
     limit = max(group_suffixes // 2, total >> 22, min_count)
     found = [words.select(F.array("number").alias("words"), "n")]
@@ -292,7 +236,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, min_count: int = MIN_COUNT,
         large.append(np.sort(node))
         longer = texts.mapInArrow(_extensions(context.broadcast((filters, large))), "words array<long>, n long")
         found.append(keep(longer.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") > limit), "beginnings"))
-    groups = 1 + left // group_suffixes
+    groups = 1 + pairs.held // group_suffixes
     dealt = texts.mapInArrow(_dealt_suffixes(context.broadcast((filters, large)), groups),
                              "group long, words binary, places binary, counts binary")
     trees = dealt.groupBy("group").applyInArrow(_subtree(groups, min_count), "words array<long>, n long")
@@ -343,10 +287,10 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP,
     empty one; other columns are ignored.
     """
     texts = docs.select(_lang().alias("lang"), whole_text().alias("text"))
-    counted = keep(texts.mapInArrow(_counted_words, "lang string, word string, number long, n long")
+    all_words = keep(texts.mapInArrow(_counted_words, "lang string, word string, number long, n long")
                    .groupBy("lang", "word", "number").agg(F.sum("n").alias("n")), "word-counts")
-    totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
-    words = keep(counted.where(F.col("n") >= min_count), "frequent-words")
+    totals = all_words.groupBy("lang").agg(F.sum("n").alias("total"))
+    words = keep(all_words.where(F.col("n") >= min_count), "frequent-words")
     found = keep(scored(phrase_counts(docs, words, min_count, group_suffixes),
                         words.join(totals, "lang").select("number", "total")), "scored")
 

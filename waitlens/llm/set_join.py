@@ -11,6 +11,9 @@ shingles last), which gives each set its signatures:
 * sets just above the boundary do both, so that no pair across it is missed.
 
 The boundary is where enumerating pairs starts to cost more than scanning the lists.
+Shingles and signatures are both counted over the whole corpus first: the one finds passages
+that many documents share, however thinly they are spread, the other leaves out signatures
+that no two sets have in common before they are moved.
 
 Lists are compared in steps.  First every set of a list is compared with a few hubs;
 that joins most groups of near copies.  Then every set outside the list's main component
@@ -30,14 +33,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlens.llm.components import connected_components
-from waitlens.llm.store import keep, whole_text
+from waitlens.llm.filters import COUNTED, NumberFilter, counted, frequent_numbers, number_filter, table_places
+from waitlens.llm.store import batch_rows, keep, whole_text
 from waitlens.llm.words import mix, shingle_hashes, text_slices, word_hashes
 
 SHINGLE = 5
 PERCENT = 75
 FREQUENT = 16
 HUBS = 3
-_BITMAP_WORDS = 1 << 18
+PAIR_BYTES = 1 << 25  # of whole sets that a task compares at a time
 _RANGES = 1024
 
 
@@ -57,39 +61,32 @@ def least_overlap(size: int) -> int:
     return -(-PERCENT * size // 100)
 
 
-def bitmap(keys: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of fixed size (2 MB) that holds the low bits of every key."""
-    key = F.col(column)
-    rows = (keys.groupBy(F.pmod(F.shiftright(key, 6), F.lit(_BITMAP_WORDS)).alias("word"))
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int")))
-                 .alias("bits")).toPandas())
-    bits = np.zeros(_BITMAP_WORDS, dtype=np.int64)
-    bits[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64)
-    return bits.view(np.uint64)
-
-
-def in_bitmap(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether the keys may be in the bitmap; never false for one that is."""
-    word = (keys >> np.uint64(6)) % np.uint64(_BITMAP_WORDS)
-    return (bits[word.astype(np.int64)] >> (keys % np.uint64(64))) & np.uint64(1) == 1
-
-
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number and size of every document's set, and the shingles that repeat among them."""
+    """Number and size of every document's set."""
     for batch in batches:
         ids = batch.column("doc_id")
-        for first, texts in text_slices(batch, size=1 << 24):
+        for first, texts in text_slices(batch):
             sets = shingle_sets(texts)
-            numbers = [set_number(s) for s in sets]
-            distinct = list({n: s for n, s in zip(numbers, sets)}.values())
-            shingles, counts = np.unique(np.concatenate(distinct), return_counts=True)
-            again = counts > 1
-            n = len(sets) - 1
             yield pa.RecordBatch.from_arrays(
-                [ids.slice(first, len(sets)), pa.array(numbers, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([shingles[again].view(np.int64)] + [None] * n, pa.list_(pa.int64())),
-                 pa.array([counts[again]] + [None] * n, pa.list_(pa.int64()))],
-                names=["doc_id", "set", "size", "shingles", "counts"])
+                [ids.slice(first, len(sets)), pa.array([set_number(s) for s in sets], pa.int64()),
+                 pa.array([len(s) for s in sets], pa.int64())], names=["doc_id", "set", "size"])
+
+
+def _sets_of(batches: Iterator[pa.RecordBatch], chosen: NumberFilter) -> Iterator[list[np.ndarray]]:
+    """The sets of the documents that the filter holds, one slice of texts at a time."""
+    for batch in batches:
+        ids = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)
+        for first, texts in text_slices(batch):
+            texts = [t for t, held in zip(texts, chosen.holds(ids[first:first + len(texts)])) if held]
+            if texts:
+                yield shingle_sets(texts)
+
+
+def _counted_shingles(representatives: Broadcast, places: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets in _sets_of(batches, representatives.value):
+            yield counted(np.concatenate(sets), places)
+    return run
 
 
 def light_boundary(list_length: float) -> int:
@@ -104,9 +101,12 @@ def light_boundary(list_length: float) -> int:
 
 
 def signatures(shingles: np.ndarray, frequent: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys of a set, the place of each key's last element in the set's order, and the key's elements."""
+    """The keys of a set, the place of each key's last element in the set's order, and the key's elements.
+
+    ``frequent`` says which shingles are.
+    """
     n = len(shingles)
-    order = np.lexsort((shingles, in_bitmap(frequent, shingles)))
+    order = np.lexsort((shingles, frequent))
     ranked = shingles[order[:n - least_overlap(n) + 2]]
     keys, places, parts = [], [], []
     if 100 * boundary >= PERCENT * n:
@@ -122,41 +122,44 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, boundary: int) -> tup
     return np.concatenate(keys), np.concatenate(places), np.concatenate(parts)
 
 
-def _postings(shared: Broadcast, boundary: int):
+def _counted_keys(shared: Broadcast, boundary: int, places: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         representatives, frequent = shared.value
-        for batch in batches:
-            ids = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
-            for first, texts in text_slices(batch):
-                chosen = in_bitmap(representatives, ids[first:first + len(texts)].view(np.uint64))
-                texts = [t for t, c in zip(texts, chosen) if c]
-                out = []
-                for s in shingle_sets(texts) if texts else ():
-                    if len(s) > 1:
-                        keys, places, parts = signatures(s, frequent, boundary)
-                        rare = len(s) - np.count_nonzero(in_bitmap(frequent, s))
-                        out.append((keys.view(np.int64), np.full(len(keys), set_number(s)),
-                                    np.full(len(keys), len(s)), np.full(len(keys), rare), places, parts))
-                if out:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(c), t) for c, t in zip(zip(*out), (
-                            pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int8()))],
-                        names=["key", "set", "size", "rare", "place", "parts"])
+        for sets in _sets_of(batches, representatives):
+            keys = [signatures(s, frequent.holds(s), boundary)[0] for s in sets if len(s) > 1]
+            if keys:
+                yield counted(np.concatenate(keys), places)
     return run
 
 
-def _chosen_sets(shared: Broadcast, name: str, content):
-    """The sets of the documents in the bitmap, each as ``content`` makes of it."""
+def _postings(shared: Broadcast, boundary: int):
+    """Every set under those of its keys that other sets may have."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
-            for first, texts in text_slices(batch):
-                chosen = in_bitmap(shared.value, ids[first:first + len(texts)].view(np.uint64))
-                texts = [t for t, c in zip(texts, chosen) if c]
-                sets = shingle_sets(texts) if texts else []
+        representatives, frequent, repeated = shared.value
+        for sets in _sets_of(batches, representatives):
+            out = []
+            for s in sets:
+                if len(s) > 1:
+                    common = frequent.holds(s)
+                    found = signatures(s, common, boundary)
+                    keys, places, parts = (x[repeated.holds(found[0])] for x in found)
+                    out.append((keys.view(np.int64), np.full(len(keys), set_number(s)), np.full(len(keys), len(s)),
+                                np.full(len(keys), len(s) - np.count_nonzero(common)), places, parts))
+            if out:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([set_number(s) for s in sets], pa.int64()),
-                     pa.array([content(s) for s in sets], pa.binary())], names=["set", name])
+                    [pa.array(np.concatenate(c), t) for c, t in zip(zip(*out), (
+                        pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int8()))],
+                    names=["key", "set", "size", "rare", "place", "parts"])
+    return run
+
+
+def _chosen_sets(chosen: Broadcast, name: str, content):
+    """The sets of the documents in the filter, each as ``content`` makes of it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets in _sets_of(batches, chosen.value):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([set_number(s) for s in sets], pa.int64()),
+                 pa.array([content(s) for s in sets], pa.binary())], names=["set", name])
     return run
 
 
@@ -188,12 +191,14 @@ def similar_pairs(texts: DataFrame, firsts: DataFrame, candidates: DataFrame) ->
 
     Sketches rule out most other pairs first, so that few whole sets are moved.
     """
+    spark = texts.sparkSession
     pairs = keep(candidates, "candidates")
     for name, content, test in (("sketches", sketch, _similar_sketches), ("sets", np.ndarray.tobytes, _similar_sets)):
         ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-        ids = firsts.join(ends, "set").where("first_id is not null")
-        chosen = texts.sparkSession.sparkContext.broadcast(bitmap(ids, "first_id"))
+        ids = keep(firsts.join(ends, "set").where("first_id is not null"), "chosen")
+        chosen = spark.sparkContext.broadcast(number_filter(ids, "first_id"))
         sets = keep(texts.mapInArrow(_chosen_sets(chosen, name, content), f"set long, {name} binary"), name)
+        largest = sets.agg(F.max(F.octet_length(name))).first()[0] or 1
 
         def check(parts: Iterator[pd.DataFrame], test=test) -> Iterator[pd.DataFrame]:
             for part in parts:
@@ -201,7 +206,8 @@ def similar_pairs(texts: DataFrame, firsts: DataFrame, candidates: DataFrame) ->
 
         one = sets.select(F.col("set").alias("a"), F.col(name).alias("x"))
         two = sets.select(F.col("set").alias("b"), F.col(name).alias("y"))
-        pairs = keep(pairs.join(one, "a").join(two, "b").mapInPandas(check, "a long, b long"), "similar")
+        with batch_rows(spark, PAIR_BYTES // (2 * largest)):
+            pairs = keep(pairs.join(one, "a").join(two, "b").mapInPandas(check, "a long, b long"), "similar")
     return pairs
 
 
@@ -258,21 +264,22 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     context = docs.sparkSession.sparkContext
-    found = keep(texts.mapInArrow(_summaries, "doc_id long, set long, size long, shingles array<long>, counts array<long>"),
-                 "shingle-sets")
-    rows = found.select("doc_id", "set", "size")
-    firsts = keep(rows.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("first_id")), "first-documents")
-
-    counts = (found.where("shingles is not null").select(F.explode(F.arrays_zip("shingles", "counts")).alias("s"))
-              .groupBy("s.shingles").agg(F.sum("s.counts").alias("n")))
-    frequent = counts.where(F.col("n") >= FREQUENT)
-    length = counts.where(F.col("n") < FREQUENT).agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] or 1.0
-    boundary = light_boundary(length)
-
-    shared = context.broadcast((bitmap(firsts.where("first_id is not null"), "first_id"), bitmap(frequent, "shingles")))
-    postings = texts.mapInArrow(_postings(shared, boundary), "key long, set long, size int, rare int, place int, parts byte")
-    repeated = postings.withColumn("n", F.expr("count(*) over (partition by key)")).where("n > 1").drop("n")
-    lists = keep(repeated, "lists")
+    rows = keep(texts.mapInArrow(_summaries, "doc_id long, set long, size long"), "shingle-sets")
+    firsts = keep(rows.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size")),
+                  "first-documents")
+    representatives = number_filter(firsts.where("first_id is not null"), "first_id")
+
+    # A shingle is frequent if it is in far more sets than share a place of the table by chance.
+    total = firsts.agg(F.sum("size")).first()[0] or 0
+    places = table_places(total)
+    frequent = frequent_numbers(texts.mapInArrow(_counted_shingles(context.broadcast(representatives), places), COUNTED),
+                                places, FREQUENT + 2 * total // places)
+    boundary = light_boundary(frequent.mean_length)
+    keys = context.broadcast((representatives, frequent.filter))
+    repeated = frequent_numbers(texts.mapInArrow(_counted_keys(keys, boundary, places), COUNTED), places, 2)
+    shared = context.broadcast((representatives, frequent.filter, repeated.filter))
+    lists = keep(texts.mapInArrow(_postings(shared, boundary),
+                                  "key long, set long, size int, rare int, place int, parts byte"), "lists")
 
     links = similar_pairs(texts, firsts, hub_pairs(lists))
     links = links.union(similar_pairs(texts, firsts, remaining_pairs(placed(lists, connected_components(links)))))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,3 +32,18 @@ def keep(df: DataFrame, name: str) -> DataFrame:
 def whole_text(col: str = "text") -> Column:
     """The text with null read as empty."""
     return F.coalesce(F.col(col).cast("string"), F.lit(""))
+
+
+@contextmanager
+def batch_rows(spark: SparkSession, most: int) -> Iterator[None]:
+    """Hand rows to Python in batches of at most ``most`` (and at least one) in jobs that run inside.
+
+    Batches are bounded by rows only, so large rows need small batches.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(max(1, min(int(before) if int(before) > 0 else most, most))))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
