@@ -41,6 +41,15 @@ def test_repeated_rows_and_null_ids(spark):
     assert exact_duplicates(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("hot_share", [0.005, 0.9])
+@pytest.mark.parametrize("doc_id", [4, None])
+def test_one_row_stays_of_texts_that_differ_in_white_space(spark, hot_share, doc_id):
+    texts = ["a b", "a  b", " a b", "a b\n\n", "ab", "a b\n\n"] * 5
+    frame = spark.createDataFrame([(doc_id, t) for t in texts], "doc_id long, text string")
+    rows = exact_duplicates(frame, hot_share=hot_share).collect()
+    assert sum(r.kept for r in rows) == 1 and {(r.keep_id, r.group_size) for r in rows} == {(doc_id, 30)}
+
+
 def test_texts_are_shuffled_once(spark):
     frame = spark.range(100).selectExpr("id as doc_id", "concat('t', id % 7) as text")
     plan = exact_duplicates(frame)._jdf.queryExecution().executedPlan().toString()

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from waitlens.llm.store import read_text_table
@@ -29,10 +30,12 @@ def test_odd_tables(spark, sf001, folder):
 def test_clean_documents_stay_and_copies_go(spark, sf001):
     clean = [(i, " ".join(f"w{i}x{k}" for k in range(60)), "extra") for i in range(5)]
     copy = [(9, clean[0][1] + " more", None), (10, clean[1][1], None), (11, None, None)]
-    docs = spark.createDataFrame(clean + copy, "doc_id long, text string, toxicity string")
+    docs = spark.createDataFrame(clean + copy, "doc_id long, text string, toxicity string").withColumn("removed_lines", F.lit("own"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, sf001)
-    assert sorted(r.doc_id for r in docs.collect()) == [0, 1, 2, 3, 4, 11]
+    rows = docs.collect()
+    assert sorted(r.doc_id for r in rows) == [0, 1, 2, 3, 4, 11]
+    assert {(r.toxicity, r.removed_lines) for r in rows} == {("extra", "own"), (None, "own")}
 
 
 def test_one_row_of_each_class_stays_whatever_its_id(spark, sf001):

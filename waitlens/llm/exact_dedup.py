@@ -33,13 +33,13 @@ def exact_duplicates(docs: DataFrame, hot_share: float = HOT_SHARE, slots: int =
     Of a group the row with the longest original text stays, then the smallest ``doc_id``
     (a null id loses to any id).  Returns every row with ``doc_id``, ``keep_id``,
     ``group_size``, ``kept`` and ``text_sha256`` of the normalised text.  A null text is
-    empty; of repeated rows with one id a single row is kept; other columns are ignored.
+    empty; of every group a single row is kept, whatever the ids; other columns are ignored.
     """
     text = F.regexp_replace("text", r"[ \t\n\x0B\f\r]+", "")
     rows = (docs.select("doc_id", whole_text().alias("text"))
             .select("doc_id", F.char_length("text").alias("chars"), text.alias("text"))
             .withColumn("checksum", F.xxhash64("text")))
-    slot = F.pmod(F.xxhash64("doc_id", "chars"), F.lit(slots)).cast("int")
+    slot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(slots)).cast("int")
     hot = F.col("checksum").isin(hot_texts(rows, hot_share))
     dealt = (rows.withColumn("head", F.substring("text", 1, _HEAD))
              .withColumn("slot", F.when(hot, slot).otherwise(F.lit(-1)))
@@ -56,12 +56,12 @@ def exact_duplicates(docs: DataFrame, hot_share: float = HOT_SHARE, slots: int =
         "equal-texts")
 
     # One row per hot text: the best of its slots' winners.
-    best = F.min(F.struct(-F.col("run_chars"), F.col("run_id").isNull(), F.col("run_id").alias("id")))
+    best = F.min(F.struct(-F.col("run_chars"), F.col("run_id").isNull(), F.col("run_id").alias("id"), "slot"))
     merged = (runs.where((F.col("slot") >= 0) & (F.col("place") == 1)).groupBy("text_sha256")
-              .agg(best["id"].alias("hot_id"), F.sum("run_size").alias("hot_size")))
+              .agg(best["id"].alias("hot_id"), best["slot"].alias("hot_slot"), F.sum("run_size").alias("hot_size")))
     split = F.col("hot_size").isNotNull()
     keep_id = F.when(split, F.col("hot_id")).otherwise(F.col("run_id"))
     return (runs.join(F.broadcast(merged), "text_sha256", "left")  # at most 1 / hot_share rows
             .select("doc_id", keep_id.alias("keep_id"),
                     F.coalesce("hot_size", "run_size").cast("long").alias("group_size"),
-                    ((F.col("place") == 1) & F.col("doc_id").eqNullSafe(keep_id)).alias("kept"), "text_sha256"))
+                    ((F.col("place") == 1) & (~split | (F.col("slot") == F.col("hot_slot")))).alias("kept"), "text_sha256"))

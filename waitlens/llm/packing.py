@@ -170,13 +170,13 @@ def pack(pieces: DataFrame, size: int = SEQUENCE, islands: int = ISLANDS) -> Dat
     ``pieces`` has ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``.  An
     empty table gives an empty table.
     """
-    pieces = keep(pieces, "pieces")
+    pieces = keep(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     full = pieces.where(F.col("length") == size).select(
         *_PIECE, (-1 - F.monotonically_increasing_id()).alias("sequence_id"))
     short = pieces.where(F.col("length") < size)
     shards = 1 + short.count() // SHARD_PIECES
     state = short.select(
-        *_PIECE, F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards)).alias("shard"),
+        *_PIECE, F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard"),
         F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"),
         F.lit(0).alias("origin"), F.lit(-1).cast("long").alias("number"))
     schema = state.schema
