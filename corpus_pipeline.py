@@ -22,16 +22,20 @@ from waitlens.llm.toxicity import fit, score
 def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
     model = fit(docs, read_text_table(spark, location, "labels"))
-    return score(docs, model).where(F.col("toxicity") < 0.5).select(docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return score(rows, model).where(F.col("toxicity") < 0.5).select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Cut passages that an earlier document has; a document with nothing else goes."""
-    left = without_repeats(docs)
+    # Names of its own, as the result has a column more.
+    names = {c: c if c in ("doc_id", "text") else f"column{i}" for i, c in enumerate(docs.columns)}
+    left = without_repeats(docs.toDF(*names.values()))
     changed = F.col("removed_lines") > 0
-    if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(changed, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
-    return left.where(~changed | F.col("text").rlike(r"\S")).select(docs.columns)
+    columns = {c: F.col(name) for c, name in names.items()}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(changed, F.char_length("text").cast("long")).otherwise(columns["n_chars"])
+    return left.where(~changed | F.col("text").rlike(r"\S")).select(*(column.alias(c) for c, column in columns.items()))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
