@@ -158,7 +158,7 @@ def wait_histogram(clean: DataFrame, bins: int = 60) -> DataFrame:
     raw = F.when(width > 0, F.floor((v - a) / width)).otherwise(0).cast("int")
     raw = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
     fixed = (F.when((raw > 0) & (v < a + raw * width), raw - 1)
-             .when((raw < bins - 1) & (v >= a + (raw + 1) * width), raw + 1)
+             .when((width > 0) & (raw < bins - 1) & (v >= a + (raw + 1) * width), raw + 1)
              .otherwise(raw))
     per_bin = (counts.withColumn("bin", fixed).groupBy("bin")
                .agg(F.sum("n").alias("rows"), F.first("a").alias("a"), F.first("w").alias("w")))

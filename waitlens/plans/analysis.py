@@ -7,7 +7,7 @@ to the published values.  Jobs return lazy DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlens.functions.calendar import (local_date, local_hour, utc_date, utc_hour,
@@ -41,6 +41,13 @@ def scoped(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, days: int |
     return t
 
 
+def of_rides(t: Tables, chosen: Column) -> Tables:
+    """Leave only the chosen rides and their measurements, so that copies are sought among these alone."""
+    t.rides = t.rides.where(chosen)
+    t.wait_times = t.wait_times.join(t.rides.select("ride_id").distinct(), "ride_id", "left_semi")
+    return t
+
+
 def obs_of(t: Tables) -> DataFrame:
     return jn.observations(t.wait_times, t.rides, t.parks)
 
@@ -362,7 +369,8 @@ def country_ranking(spark: SparkSession, location: str, min_count: int = 1000, *
 
 
 def top_headliners_per_park(spark: SparkSession, location: str, k: int = 8, **scope) -> DataFrame:
-    return tk.top_headliners_per_park(clean_of(scoped(spark, location, **scope)), k)
+    headliners = of_rides(scoped(spark, location, **scope), F.col("tier") == 1)
+    return tk.top_headliners_per_park(clean_of(headliners), k)
 
 
 def peak_times_by_tier(spark: SparkSession, location: str, **scope) -> DataFrame:
