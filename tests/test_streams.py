@@ -7,6 +7,8 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from conftest import assert_same_rows, rows_of
 from waitlens.operators import reports as rp
 from waitlens.plans import ingestion
@@ -85,9 +87,13 @@ def test_a_batch_reads_landed_polls_of_its_days_only(spark, tiny):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     ist.run_ingest_stream(spark, tiny, root, os.path.join(root, "checkpoint"))
     polls = Tables(spark, tiny).live_polls
-    near = ist.landed_near(spark, root, polls.orderBy("polled_at").limit(1))
+    near = ist.landed_on(spark, root, ist.near_days(polls.orderBy("polled_at").limit(1)))
     assert "PartitionFilters: [utc_date" in near._jdf.queryExecution().toString()
     assert 0 < near.count() < polls.count()
+    stored = ist.measured_on(Tables(spark, tiny).wait_times, [dt.date(2026, 4, 20), dt.date(2026, 4, 22)])
+    assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in stored._jdf.queryExecution().toString()
+    assert {r.day for r in stored.select(F.to_date("timestamp").alias("day")).distinct().collect()} == {
+        dt.date(2026, 4, 20), dt.date(2026, 4, 22)}
 
 
 def test_ingest_stream_leaves_out_stored_facts(spark, tiny):
@@ -143,3 +149,26 @@ def test_report_stream_matches_batch_stats(spark, tiny):
                    .select(*cols).collect())
     assert len(got) > 0
     assert_same_rows(got, want)
+
+
+def test_late_measurements_of_an_open_park_day_count(spark, tiny):
+    """Rows held back for hours, while their park is still open, are part of its report."""
+    t = Tables(spark, tiny)
+    days = rp.park_days(t.park_schedules)
+    facts = rp.park_day_facts(days, t.wait_times, t.rides)
+    day = facts.groupBy("park_id", "report_date").agg(
+        F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).where(
+        "last - first > interval 6 hours").orderBy(F.desc("n"), "park_id", "report_date").first()
+    table = pq.read_table(os.path.join(tiny, "wait_times.parquet"))
+    when = table.to_pandas()["timestamp"].dt.tz_localize(None)
+    noon = day.first + dt.timedelta(hours=5)
+    late = (when >= day.first) & (when < day.first + dt.timedelta(hours=2))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, rows in enumerate(((when < noon) & ~late, late, when >= noon)):
+        pq.write_table(table.filter(pa.array(rows)), os.path.join(folder, f"part-{i}.parquet"))
+        os.utime(os.path.join(folder, f"part-{i}.parquet"), (1000 + i, 1000 + i))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rst.run_park_day_stream(spark, tiny, os.path.join(root, "out"), os.path.join(root, "ck"), source=folder)
+    found = spark.read.parquet(os.path.join(root, "out")).where(
+        (F.col("park_id") == day.park_id) & (F.col("report_date") == F.lit(day.report_date))).collect()
+    assert [r.total_measurements for r in found] == [day.n]
