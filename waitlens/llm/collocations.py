@@ -33,6 +33,7 @@ TOP = 2000
 GROUP_SUFFIXES = 1 << 20
 ENDS = b".,;:!?\n\v\f\r"  # no phrase reaches over these
 NO_LANGUAGE = "und"
+_HELD_PHRASES = 1 << 20
 _WORDS = classes(b" \t" + ENDS)
 _ENDS = classes(ENDS)
 
@@ -145,17 +146,28 @@ def _phrases(table: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([words, pa.array(counts.astype(np.int64))], names=["words", "n"])
 
 
+def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Equally long phrases and their counts, each phrase once."""
+    table, counts = (np.concatenate(x) for x in zip(*parts))
+    node: np.ndarray | int = 0
+    for words in table.T:
+        node = extend(node, words)
+    _, first, same = np.unique(node, return_index=True, return_inverse=True)
+    return table[first], np.bincount(same, weights=counts)
+
+
 def _extensions(shared: Broadcast):
     """Occurrences of the beginnings one word longer than the longest large ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters, large = shared.value
-        size = len(large) + 1
+        size, held = len(large) + 1, []
         for table, counts in _slices(batches, filters):
-            length, node = beginnings(table, large)
-            table, counts, node = (x[length == size] for x in (table, counts, node))
-            _, first, same = np.unique(node, return_index=True, return_inverse=True)
-            if len(first):
-                yield _phrases(table[first, :size], np.bincount(same, weights=counts))
+            chosen = beginnings(table, large)[0] == size
+            held = [merged([*held, (table[chosen, :size], counts[chosen])])]
+            if len(held[0][0]) > _HELD_PHRASES:
+                yield _phrases(*held.pop())
+        if held:
+            yield _phrases(*held.pop())
     return run
 
 
