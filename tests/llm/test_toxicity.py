@@ -1,12 +1,13 @@
 """The clause grammar, and held-out accuracy of the fitted scores."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from waitlens.llm.toxic_grammar import ClauseScorer, compose
+from waitlens.llm.toxic_grammar import CASCADE, INSULT, OTHER, WORDS, ClauseScorer, compose, grammar
 from waitlens.llm.toxicity import fit, score, toxicity_scores
 
 
@@ -33,9 +34,37 @@ def test_matches_whole_words_and_stems(scorer):
     assert total(scorer, "") == 0
 
 
-def test_a_threat_needs_a_target(scorer):
-    assert total(scorer, "They burn wood. We burn wood") > 0
-    assert total(scorer, "We burn wood") == 0
+@pytest.mark.parametrize("text", ["I will kill you.", "We will hurt you and your family.", "Te voy a matar",
+                                  "Je vais vous frapper", "Ich werde dich schlagen"])
+def test_a_threat_is_a_violent_verb_with_a_person_as_its_object(scorer, text):
+    assert total(scorer, text) == 1.0
+
+
+@pytest.mark.parametrize("text", ["They burn wood.", "He beat the eggs.", "We burn wood", "You beat the record"])
+def test_a_violent_verb_without_such_an_object_is_no_threat(scorer, text):
+    assert total(scorer, text) == 0
+
+
+def test_context_changes_the_weight_of_a_threat(scorer):
+    plain = total(scorer, "I will hurt you")
+    assert 0 < total(scorer, "I will never hurt you") < plain
+    assert 0 < total(scorer, "She said I will hurt you") < plain
+
+
+def test_a_target_can_follow_an_insult(scorer):
+    assert total(scorer, "What a fool") < total(scorer, "What a fool you are")
+
+
+def test_the_composed_grammar_equals_its_transducers_run_one_after_another():
+    state, table = grammar()
+    states, machines, rng = [0] * len(CASCADE), [build() for build in CASCADE], random.Random(5)
+    for symbol in rng.choices([*WORDS, INSULT, OTHER], k=5000):
+        state, weight = table[state, symbol]
+        by_hand = 1.0
+        for k, steps in enumerate(machines):
+            states[k], symbol, factor = steps[states[k], symbol]
+            by_hand *= factor
+        assert weight == pytest.approx(by_hand)
 
 
 def test_composition_multiplies_weights():

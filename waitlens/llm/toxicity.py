@@ -22,7 +22,6 @@ from waitlens.llm.toxic_grammar import WORDS, ClauseScorer
 
 # Labelled documents that a fit reads at most; the choice among more is by hash of their id.
 MAX_LABELLED = 12_000
-MAX_LEXICON = 5_000
 MIN_TOXIC_DOCS = 3
 MIN_EVIDENCE = 1.0
 _STEM = range(4, 9)
@@ -55,25 +54,26 @@ def _term_counts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         "clean_docs": [counts[0][t] for t in terms]})
 
 
-def _select_terms(rows: list, toxic: int, clean: int) -> dict[str, float]:
+def _evidence(toxic: int, clean: int):
+    """How much likelier a term is in toxic documents, in logarithms and less a margin for chance."""
+    in_toxic, in_clean = F.col("toxic_docs") + .5, F.col("clean_docs") + .5
+    return (F.log(in_toxic / (toxic + 1)) - F.log(in_clean / (clean + 1))
+            - 1.64 * F.sqrt(1 / in_toxic + 1 / in_clean))
+
+
+def _select_terms(rows: list) -> dict[str, float]:
     """Drop terms that a shorter or longer beginning already stands for."""
-    docs = {r.term: r.toxic_docs for r in rows}
-    kept = {}
-    for r in rows:
-        rate = math.log((r.toxic_docs + .5) / (toxic + 1)) - math.log((r.clean_docs + .5) / (clean + 1))
-        doubt = 1.64 * math.sqrt(1 / (r.toxic_docs + .5) + 1 / (r.clean_docs + .5))
-        if rate - doubt >= MIN_EVIDENCE:
-            kept[r.term] = rate - doubt
+    docs, kept = {r.term: r.toxic_docs for r in rows}, {r.term: r.evidence for r in rows}
     for term in sorted(kept, key=len):
         stem = term.rstrip("*")
         shorter = [stem[:n] + "*" for n in range(_STEM.start, len(stem) + (term != stem + "*"))]
         if any(s in kept and docs[s] > docs[term] for s in shorter):
             del kept[term]
-    same = {}
-    for term in sorted(kept, key=len, reverse=True):  # of equal counts the longest is the least general
-        stem = term.rstrip("*")
-        if not any(docs[t] == docs[term] and t != term and t.startswith(stem) for t in same):
+    same, covered = {}, set()
+    for term in sorted(kept, key=lambda t: (-len(t), t)):  # of equal counts the longest is the least general
+        if (term.rstrip("*"), docs[term]) not in covered:
             same[term] = kept[term]
+            covered.update((term[:n], docs[term]) for n in range(1, len(term) + 1))
     return same
 
 
@@ -111,11 +111,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
         return ToxicityModel({}, (-5.0, 0.0, 0.0, 0.0))
     counts = (sample.select("text", "toxic").mapInPandas(_term_counts, "term string, toxic_docs long, clean_docs long")
               .groupBy("term").agg(F.sum("toxic_docs").alias("toxic_docs"), F.sum("clean_docs").alias("clean_docs"))
-              .where((F.col("toxic_docs") >= MIN_TOXIC_DOCS)
-                     & (F.col("toxic_docs") * n.get(0, 0) > 3 * F.col("clean_docs") * n[1]))
-              .orderBy(F.desc(F.col("toxic_docs") / (F.col("clean_docs") + 1)), "term").limit(4 * MAX_LEXICON))
-    lexicon = _select_terms(counts.collect(), n[1], n.get(0, 0))
-    lexicon = dict(sorted(lexicon.items(), key=lambda t: (-t[1], t[0]))[:MAX_LEXICON])
+              .withColumn("evidence", _evidence(n[1], n.get(0, 0)))
+              .where((F.col("toxic_docs") >= MIN_TOXIC_DOCS) & (F.col("evidence") >= MIN_EVIDENCE)))
+    lexicon = _select_terms(counts.collect())  # words of at most max_labelled documents
 
     def features(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = ClauseScorer(lexicon)
