@@ -48,13 +48,23 @@ def test_an_element_around_the_article_is_not_furniture(wrapper, tag):
         assert article_text(f"<html><body>{wrapper % page}<p>by me</p></body></html>", None) == text
 
 
-def test_text_that_all_articles_of_a_host_repeat_is_cut(spark):
-    page = "<html><body><article><h1>Title {i}</h1><p>Story {i}</p><div class='x1'><p>Buy our tea</p></div><p>End {i}</p></article>"
-    pages = [(i, f"http://h.example/{i}", page.format(i=i)) for i in range(6)]
-    pages += [(10 + i, f"http://copies.example/{i}", page.format(i=0)) for i in range(6)]
+@pytest.mark.parametrize("count", [3, 6])
+@pytest.mark.parametrize("tag", ["article", "div class='recipe'"])
+def test_subheadings_that_all_pages_of_a_host_share_stay(spark, count, tag):
+    page = (f"<html><body><{tag}><h1>Dish {{i}}</h1><h2>Ingredients</h2><p>{{i}} eggs and {{i}} onions</p><h2>Method</h2>"
+            f"<p>Stir {{i}} times</p></{tag.split()[0]}></body></html>")
+    pages = [(i, f"http://h.example/{i}", page.format(i=i)) for i in range(count)]
     got = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert got == ({i: f"Title {i}\nStory {i}\nEnd {i}" for i in range(6)}
-                   | {10 + i: "Title 0\nStory 0\nBuy our tea\nEnd 0" for i in range(6)})
+    assert got == {i: f"Dish {i}\nIngredients\n{i} eggs and {i} onions\nMethod\nStir {i} times" for i in range(count)}
+
+
+def test_long_text_of_the_template_does_not_hide_the_article(spark):
+    terms = "all rights stay with the owner of this site " * 20
+    page = f"<html><body><div class='terms'>{terms}</div><div class='story'><p>Story {{i}}</p></div></body></html>"
+    pages = [(i, f"http://h.example/{i}", page.format(i=i)) for i in range(5)]
+    pages += [(10 + i, f"http://copies.example/{i}", "<html><body><div class='story'><p>Same</p></div></body></html>") for i in range(3)]
+    got = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i}" for i in range(5)} | {10 + i: "Same" for i in range(3)}
 
 
 def test_odd_rows(spark):

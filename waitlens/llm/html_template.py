@@ -1,14 +1,14 @@
 """Main text of web pages, with a template deduced per host.
 
-Pages of one host come from few templates.  Every element path is a token; its
-occurrence vector says how often it stands in each page of the host.  Tokens with equal
-vectors form an equivalence class.  Classes that occur once in a page and span enough
-pages are valid; nested in one another they are the template, and its slots are what the
-innermost ones hold.  The slot with the articles is the deepest one that still holds most
-of the host's text outside furniture (menus, notices, forms, comments and the like).
-
-Text blocks are tokens too.  One that stands in nearly all pages that have the element
-around it belongs to the template, and is cut from every article, whatever its markup.
+Pages of one host come from few templates.  Element paths and text blocks are tokens; the
+occurrence vector of a token says how often it stands in each page of the host.  Tokens with
+equal vectors form an equivalence class.  A class that spans enough pages and has an element
+is valid; nested in one another these classes are the template: its elements, and the text
+that always comes with them (menus, legal notes, captions).  The pages' own text fills its
+slots.  The slot with the articles is the deepest element that stands once in a page and
+holds most of that own text, outside furniture (menus, notices, forms, comments and the
+like).  The template only finds the slot: all text inside it stays, what every page repeats
+too, such as the subheadings of recipes.
 
 Vectors are never built: each is represented by sums over pages of hashed (page, count)
 pairs, which Spark combines before it shuffles, so a host with a third of all pages is no
@@ -18,7 +18,7 @@ hot spot.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -29,8 +29,6 @@ from waitlens.llm.store import keep, whole_text
 
 MIN_SUPPORT = 0.5
 MIN_TEXT = 0.8
-MIN_PAGES = 4  # fewer pages can share a short text by chance
-MIN_REPEATED = 0.8
 _SEPARATOR = " > "
 
 
@@ -69,43 +67,46 @@ def page_tokens(pages: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def article_slots(pages: DataFrame) -> DataFrame:
-    """Per ``host`` the path of the ``slot`` that holds the articles, and the text blocks of its ``template``."""
+    """Per ``host`` the path of the ``slot`` that holds the articles."""
     tokens = pages.mapInPandas(
         page_tokens, "host string, page long, path string, depth int, text long, count int, chars long")
     vector = F.sum(F.pmod(F.xxhash64("page", "count"), F.lit((1 << 31) - 1)))
     found = keep(tokens.groupBy("host", "path", "depth", "text")
                  .agg(vector.alias("vector"), F.count(F.lit(1)).alias("pages"), F.max("count").alias("most"),
                       F.sum("chars").alias("chars"))
-                 .where((F.col("text") == 0) | (F.col("pages") >= MIN_PAGES)), "classes")
-    classes = found.where("text = 0")
-    repeated = (found.where("text != 0").join(classes.select("host", "path", F.col("pages").alias("around")), ["host", "path"])
-                .where(F.col("pages") >= MIN_REPEATED * F.col("around"))
-                .groupBy("host").agg(F.collect_list("text").alias("template")))
+                 .where("text = 0 or pages > 1"), "tokens")
+    hosts = found.groupBy("host").agg(F.max("pages").alias("all_pages"))
+    is_element = F.col("text") == 0
+    # A page has a bounded number of tokens, and a host at most twice as many that span half of its pages.
+    template = (found.join(hosts, "host").where(F.col("pages") >= MIN_SUPPORT * F.col("all_pages"))
+                .withColumn("valid", F.max(is_element).over(Window.partitionBy("host", "vector", "pages")))
+                .where("valid"))
+    around = F.transform(F.sequence(F.lit(1), "depth"), lambda n: F.array_join(
+        F.slice(F.split("path", _SEPARATOR), F.lit(1), n), _SEPARATOR))
+    repeated = (template.where(~is_element).select("host", "chars", F.explode(around).alias("path"))
+                .groupBy("host", "path").agg(F.sum("chars").alias("repeated")))
     host = Window.partitionBy("host")
-    same = Window.partitionBy("host", "vector", "pages")
-    valid = (classes.withColumn("all_pages", F.max("pages").over(host)).withColumn("all_chars", F.max("chars").over(host))
-             .withColumn("class_chars", F.max("chars").over(same))
-             .where((F.col("most") == 1) & (F.col("pages") >= MIN_SUPPORT * F.col("all_pages"))
-                    & (F.col("class_chars") >= MIN_TEXT * F.col("all_chars"))
-                    & (F.col("chars") >= MIN_TEXT * F.col("all_chars")) & (F.col("chars") > 0)))
-    slots = valid.groupBy("host").agg(F.max_by("path", F.struct("depth", "chars", "path")).alias("slot"))
-    return slots.join(repeated, "host", "full")
+    elements = (template.where(is_element).join(repeated, ["host", "path"], "left")
+                .withColumn("own", F.col("chars") - F.coalesce("repeated", F.lit(0)))
+                # The pages of a host can all be copies, with no text of their own.
+                .withColumn("own", F.when(F.max("own").over(host) > 0, F.col("own")).otherwise(F.col("chars")))
+                .withColumn("all_own", F.max("own").over(host)))
+    return (elements.where((F.col("most") == 1) & (F.col("own") > 0) & (F.col("own") >= MIN_TEXT * F.col("all_own")))
+            .groupBy("host").agg(F.max_by("path", F.struct("depth", "own", "path")).alias("slot")))
 
 
-def article_text(source: str, slot: str | None, template: Collection[int] = ()) -> str:
-    """The text blocks of the page's article, one per line, without those of the template.
+def article_text(source: str, slot: str | None) -> str:
+    """The text blocks of the page's article, one per line.
 
     The article is what an ``article`` or ``main`` element holds; in a page without one what
-    fills the host's article slot, or else everything outside furniture.  An article with no
-    text of its own is a copy of the host's other pages and stays whole.
+    fills the host's article slot, or else everything outside furniture.
     """
     found = [(path, text) for path, skipped, text in blocks(source) if not skipped]
     place = tuple(slot.split(_SEPARATOR)) if slot else ()
-    inside = (next(filter(None, ([(path, text) for path, text in found if any(p.partition(".")[0] == tag for p in path)]
-                                 for tag in ("article", "main"))), None)
-              or [(path, text) for path, text in found if path[:len(place)] == place] or found)
-    own = [text for path, text in inside if text_token(path, text) not in template] if len(template) else []
-    return "\n".join(own or [text for _, text in inside])
+    marked = ([text for path, text in found if any(p.partition(".")[0] == tag for p in path)] for tag in ("article", "main"))
+    inside = (next(filter(None, marked), None) or [text for path, text in found if path[:len(place)] == place]
+              or [text for _, text in found])
+    return "\n".join(inside)
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -119,9 +120,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     slots = keep(article_slots(sources.select("host", F.xxhash64("page_id", "url").alias("page"), "html")), "slots")
 
     @F.pandas_udf("string")
-    def text(html: pd.Series, slot: pd.Series, template: pd.Series) -> pd.Series:
-        return pd.Series([article_text(h, s, () if t is None else set(t.tolist()))
-                          for h, s, t in zip(html, slot, template)], dtype="object")
+    def text(html: pd.Series, slot: pd.Series) -> pd.Series:
+        return pd.Series([article_text(h, s) for h, s in zip(html, slot)], dtype="object")
 
-    return (sources.join(slots, "host", "left").select("page_id", "url", text("html", "slot", "template").alias("text"))
+    return (sources.join(slots, "host", "left").select("page_id", "url", text("html", "slot").alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
