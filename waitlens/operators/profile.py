@@ -98,12 +98,13 @@ def quality_report(obs: DataFrame, config: DataFrame) -> DataFrame:
     w, n = F.col("wait_time"), F.col("count")
 
     def rows_where(cond):
-        return F.sum(F.when(cond, n).otherwise(0))
+        return F.coalesce(F.sum(F.when(cond, n).otherwise(0)), F.lit(0))
 
     has_event = strip_ws(F.coalesce("evento", F.lit(""))) != ""
     mismatch = F.col("weekday") != weekday_name(utc_date("timestamp"))
     return groups.agg(
-        F.sum(n).alias("rows"), (F.sum(n) - F.count(F.lit(1))).alias("exact_duplicates"),
+        rows_where(F.lit(True)).alias("rows"),
+        (rows_where(F.lit(True)) - F.count(F.lit(1))).alias("exact_duplicates"),
         rows_where(w.isNull()).alias("null_waits"), rows_where(w < 0).alias("negative_waits"),
         rows_where(w > 300).alias("waits_over_300"), rows_where(has_event).alias("with_event"),
         rows_where(~has_event).alias("without_event"),
