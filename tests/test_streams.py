@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, rows_of
 from waitlens.operators import reports as rp
-from waitlens.plans import ingestion
+from waitlens.plans import ingestion, streams
 from waitlens.streaming import ingest_stream as ist
 from waitlens.streaming import report_stream as rst
 from waitlens.sources.tables import Tables
@@ -172,3 +172,26 @@ def test_late_measurements_of_an_open_park_day_count(spark, tiny):
     found = spark.read.parquet(os.path.join(root, "out")).where(
         (F.col("park_id") == day.park_id) & (F.col("report_date") == F.lit(day.report_date))).collect()
     assert [r.total_measurements for r in found] == [day.n]
+
+
+def backlog(tiny: str, name: str, parts: int) -> str:
+    """The tables of ``tiny`` with one of them as a folder of ``parts`` files."""
+    place = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for other in os.listdir(tiny):
+        if other != f"{name}.parquet":
+            os.symlink(os.path.join(tiny, other), os.path.join(place, other))
+    os.symlink(land(os.path.join(tiny, f"{name}.parquet"), parts)[0], os.path.join(place, f"{name}.parquet"))
+    return place
+
+
+def test_report_stream_takes_a_backlog_of_small_files_at_once(spark, tiny):
+    place = backlog(tiny, "wait_times", 6)
+    found = streams.park_day_report_stream(spark, place)
+    t = Tables(spark, tiny)
+    days = rp.park_days(t.park_schedules)
+    batch = rp.park_day_stats(days, rp.ride_hours(rp.park_day_facts(days, t.wait_times, t.rides)))
+    cols = ["park_id", "report_date", "total_measurements", "num_rides", "max_wait"]
+    due = found.select("park_id", "report_date")
+    assert found.count() > 0  # files in any order: nothing is late within one batch
+    assert_same_rows(rows_of(found.select(*cols).collect()),
+                     rows_of(batch.join(due, ["park_id", "report_date"], "left_semi").select(*cols).collect()))

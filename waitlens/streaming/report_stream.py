@@ -107,7 +107,7 @@ def park_day_stream(facts_stream: DataFrame, schedules: DataFrame, rides: DataFr
 
 def run_park_day_stream(spark: SparkSession, location: str, sink: str, checkpoint: str,
                         source: str | None = None, grace_minutes: int = 30,
-                        max_files_per_trigger: int = 1):
+                        max_files_per_trigger: int | None = 1):
     """Run the report stream over everything landed so far (``availableNow``) and stop."""
     t = Tables(spark, location)
     facts = read_stream(spark, location, "wait_times", source, max_files_per_trigger)
