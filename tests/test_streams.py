@@ -195,3 +195,13 @@ def test_report_stream_takes_a_backlog_of_small_files_at_once(spark, tiny):
     assert found.count() > 0  # files in any order: nothing is late within one batch
     assert_same_rows(rows_of(found.select(*cols).collect()),
                      rows_of(batch.join(due, ["park_id", "report_date"], "left_semi").select(*cols).collect()))
+
+
+def test_facts_are_stored_by_date_in_few_files(spark, tiny):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ist.run_ingest_stream(spark, tiny, root, os.path.join(root, "checkpoint"))
+    facts = spark.read.parquet(os.path.join(root, ist.FACTS))
+    days = facts.select("local_date").distinct().count()
+    folders = [d for d in os.listdir(os.path.join(root, ist.FACTS)) if "=" in d]
+    assert len(folders) == days > 0
+    assert len(facts.inputFiles()) <= days * ist.FILES_PER_DAY
