@@ -197,6 +197,15 @@ def test_report_stream_takes_a_backlog_of_small_files_at_once(spark, tiny):
                      rows_of(batch.join(due, ["park_id", "report_date"], "left_semi").select(*cols).collect()))
 
 
+def test_collection_stream_takes_a_backlog_of_small_files_at_once(spark, tiny):
+    place = backlog(tiny, "live_polls", 6)
+    rides = streams.stream_registered_rides(spark, place)
+    assert_same_rows(rows_of(rides.select("ride_id", "ride_name").collect()),
+                     rows_of(ingestion.job_rides(spark, tiny).select("ride_id", "ride_name").collect()))
+    landed = spark.read.parquet(os.path.join(streams._ingested(spark, place), ist.LANDED))
+    assert landed.select("epoch").distinct().count() == 1
+
+
 def test_facts_are_stored_by_date_in_few_files(spark, tiny):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     ist.run_ingest_stream(spark, tiny, root, os.path.join(root, "checkpoint"))
