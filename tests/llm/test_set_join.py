@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from waitlens.llm import set_join
 from waitlens.llm.components import connected_components
@@ -93,6 +94,23 @@ def test_a_passage_spread_thinly_gives_few_candidates(spark, monkeypatch):
     assert candidates[0].count() < 300
 
 
+def test_lists_are_dealt_once_for_hubs_and_their_pairs(spark):
+    n = F.col("id")
+    lists = spark.range(600).select(
+        (n % 300).alias("key"), n.alias("set"), F.lit(9).alias("size"), (n % 5).cast("int").alias("rare"),
+        F.lit(0).alias("place"), F.lit(1).cast("byte").alias("parts"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan is final
+    try:
+        pairs = hub_pairs(lists)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, pairs.collect())) == [(i, i + 300) for i in range(300)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("ReusedExchange") == 1
+    assert plan.count("Exchange hashpartitioning(key") == 2  # the one exchange and its reuse
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100)] + [(1000, 1000 + i) for i in range(200)] + [(5, 5), (3, 2)]
     random.Random(1).shuffle(links)

@@ -29,7 +29,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlens.llm.components import connected_components
@@ -227,22 +227,26 @@ def placed(lists: DataFrame, components: DataFrame) -> DataFrame:
     """The lists whose sets are not yet all in one component, with each set's component."""
     known = lists.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set"))
-    split = (known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("key"))
-    return keep(known.join(split, "key"), "placed")
+    of_list = Window.partitionBy("key")
+    split = (known.withColumn("low", F.min("component").over(of_list)).withColumn("high", F.max("component").over(of_list))
+             .where("low < high").drop("low", "high"))
+    return keep(split, "placed")
 
 
 def hub_pairs(lists: DataFrame) -> DataFrame:
     """Every set of a list with the list's hubs.
 
     Hubs are the sets with the fewest rare shingles: of a group of near copies those that were
-    edited least, which are similar to most others.
+    edited least, which are similar to most others.  Most lists are short, so hubs are chosen
+    after the lists are dealt by key: candidates from every task would take more room than the
+    lists.  Both sides of the join read all columns of complete rows and so share what was dealt.
     """
+    lists = lists.where(" and ".join(f"{c} is not null" for c in lists.columns)).repartition("key")
     order = [F.min(F.struct("rare", F.xxhash64("set", F.lit(k)), "set", "size", "place", "parts")) for k in range(HUBS)]
     hubs = (lists.groupBy("key").agg(F.array(*order).alias("hubs")).select("key", F.explode("hubs").alias("h"))
-            .select("key", "h.set", "h.size", "h.place", "h.parts").distinct())
+            .select("key", "h.rare", "h.set", "h.size", "h.place", "h.parts").distinct())
     return _pairs(lists.alias("p").join(hubs.alias("q"), "key")
-                  .where((F.col("p.set") != F.col("q.set")) & _may_link("p", "q")))
+                  .where((F.col("p.set") != F.col("q.set")) & (F.col("p.rare") >= F.col("q.rare")) & _may_link("p", "q")))
 
 
 def remaining_pairs(lists: DataFrame) -> DataFrame:
