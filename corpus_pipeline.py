@@ -15,7 +15,7 @@ from waitlens.llm.jobs import tokenizer_file
 from waitlens.llm.line_dedup import without_repeats
 from waitlens.llm.packing import pack_documents
 from waitlens.llm.set_join import similar_documents
-from waitlens.llm.store import keep, read_text_table
+from waitlens.llm.store import keep, read_text_table, rows_with_keys, with_close_keys
 from waitlens.llm.toxicity import fit, score
 
 
@@ -44,14 +44,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, location: str) -> Dat
     Rows are told apart by a key of their own, so repeated rows of one id leave one, and a
     row without an id stays unless it is a copy.  Rows without text are copies if they share an id.
     """
-    rows = keep(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "numbered-rows")
+    rows = with_close_keys(keep(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")),
+                                "numbered-rows"))
     classes = similar_documents(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
     ids = rows.select("key", F.col("row.doc_id").alias("id"))
     empty = F.col("n_shingles") == 0
     chosen = (classes.withColumnRenamed("doc_id", "key").join(ids, "key")
               .groupBy(F.when(~empty | F.col("id").isNull(), F.col("component_id")), F.when(empty, F.col("id")))
               .agg(F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "key")).alias("first")))
-    return rows.join(keep(chosen.select("first.key"), "representatives"), "key", "left_semi").select("row.*")
+    return rows_with_keys(rows, keep(chosen.select("first.key"), "representatives"), "key").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -46,3 +46,25 @@ def test_one_row_of_each_class_stays_whatever_its_id(spark, sf001):
     got = corpus_pipeline.keep_one_of_each(spark, docs, sf001).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
         (3, one + " more"), (None, two), (8, three), (None, None), (9, None), (10, "")]))
+
+
+def test_whole_texts_are_not_moved_to_choose_rows(spark, sf001):
+    rows = [(i, " ".join(f"w{i % 70}x{k}" for k in range(9))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as if the table of chosen rows were large
+    try:
+        left = corpus_pipeline.keep_one_of_each(spark, docs, sf001)
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in left.collect()) == list(range(70))
+    finally:
+        spark.conf.set(name, before)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_keys_of_rows_lie_close_together(spark):
+    rows = corpus_pipeline.keep(spark.range(0, 1000, 1, 7).select(F.monotonically_increasing_id().alias("key"), "id"), "test")
+    keys = [r.key for r in corpus_pipeline.with_close_keys(rows).collect()]
+    assert len(set(keys)) == 1000 and min(keys) >= 0 and max(keys) < 1100
+    assert corpus_pipeline.with_close_keys(rows.where("key < 0")).count() == 0

@@ -29,6 +29,29 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_close_keys(rows: DataFrame) -> DataFrame:
+    """Stored rows whose ``key`` came from ``monotonically_increasing_id``, with keys that lie close together.
+
+    Those ids have the partition in their upper bits only, which bitmaps of bounded size can't
+    tell apart: a document would stand for one of every partition.
+    """
+    place, partition = F.col("key").bitwiseAND((1 << 33) - 1), F.shiftright("key", 33)
+    partitions = (rows.agg(F.max(partition)).first()[0] or 0) + 1
+    return rows.withColumn("key", place * F.lit(partitions) + partition)
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose number in ``column`` is also in that column of ``keys``.
+
+    Every task gets the keys as bits, 64 in a word, so whole texts stay where they are.  That
+    suits keys that lie close together.
+    """
+    word, bit = F.shiftright(column, 6), F.pmod(F.col(column), F.lit(64)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = keys.groupBy(word.alias("word")).agg(F.bit_or(one).alias("bits"))
+    return rows.join(F.broadcast(words), (word == words["word"]) & (F.getbit(words["bits"], bit) == 1), "left_semi")
+
+
 def whole_text(col: str = "text") -> Column:
     """The text with null read as empty."""
     return F.coalesce(F.col(col).cast("string"), F.lit(""))
